@@ -9,23 +9,30 @@ without such targets sends nothing; its rank is not redistributed.  The run
 stops after the first step in which no rank moves by more than the tolerance,
 or at the step limit.
 
-Execution plan of one step (two shuffles, nothing collected):
-
-1. the state ``(id, rank, prev_rank, out_links)`` is shuffled by ``(id, salt)``
-   to meet the cached link table, which is hash partitioned by
-   ``(src, salt)`` once for the whole run and never shuffled again;
-2. each link emits ``rank * n / c`` for its target, partially summed per
-   target on the map side, then combined with one zero row per node in a
-   single hash aggregation keyed by node id.
-
-Sources with more links than one task should carry (``hot_links``) are
-salted: their links are spread over several salt values by a hash of the
-target, and their single state row is replicated once per salt.  The mapping
-of hot sources has at most ``links / hot_links`` entries and is inlined in the
-plan as a literal map, so no join is needed to look it up.
-
-Each step's state is written as Parquet under the run folder, which cuts the
-lineage, survives executor loss and lets a stopped run resume.
+Execution plan of one step (one shuffle, nothing collected):
+
+1. the link table ``src, dst, n`` is hash partitioned by ``src`` and cached
+   once per run; the state ``id, rank, prev_rank, out_links`` is hash
+   partitioned by ``id`` into the same number of partitions and cut from its
+   lineage with a reliable ``checkpoint()``, which keeps that partitioning.
+   Their join therefore needs no exchange on either side, and a shuffled hash
+   join builds on the state so the cached links are never re-sorted;
+2. each link emits ``rank * n / out_links`` for its target; the shares and
+   one zero row per node meet in a single hash aggregation keyed by node id,
+   partially summed on the map side, whose output is again hash partitioned
+   by ``id`` for the next step.
+
+Sources with more links than one task should carry (``hot_links``) are kept
+apart: their links are spread over several partitions by a salt taken from a
+hash of the target, and joined with a broadcast of the hot sources' own state
+rows.  At most ``links / hot_links`` sources can be hot, so that broadcast has
+a proven bound (by default the number of partitions).
+
+The loop runs with adaptive execution switched off: the plan is the same
+every step, coalescing would break the co-partitioning, and the cached side
+cannot be split by skew handling anyway.  Each step's state is also written
+as Parquet under the run folder (in the background, overlapping the next
+step) so that a stopped run can resume from it.
 """
 
 from __future__ import annotations
@@ -33,6 +40,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -182,27 +190,58 @@ def salt_count(hot: dict[str, int], key: str) -> F.Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
 
 
-def salted_links(graph: RankGraph, hot: dict[str, int]) -> DataFrame:
-    """``src, salt, dst, n`` hash partitioned by ``(src, salt)``."""
-    parts = default_parallelism(graph.spark)
-    salt = F.pmod(F.xxhash64("dst"), salt_count(hot, "src")).cast("int") if hot else F.lit(0)
-    salted = graph.links.select("src", salt.alias("salt"), "dst", "n")
-    return salted.repartition(parts, "src", "salt")
+@dataclass
+class PreparedLinks:
+    """Cached link tables of one run: co-partitioned ``main``, salted ``hot``."""
+
+    main: DataFrame
+    hot: DataFrame | None
+    hot_ids: list[str]
+
+    def unpersist(self) -> None:
+        self.main.unpersist()
+        if self.hot is not None:
+            self.hot.unpersist()
+
 
+def prepare_links(graph: RankGraph, hot: dict[str, int], partitions: int) -> PreparedLinks:
+    """Cache the links once per run: by ``src`` for ordinary sources, salted for hot ones."""
+    links = graph.links.select("src", "dst", "n")
+    if not hot:
+        main = links.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        return PreparedLinks(main=main, hot=None, hot_ids=[])
+    ids = list(hot)
+    is_hot = F.col("src").isin(ids)
+    main = links.where(~is_hot).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    salt = F.pmod(F.xxhash64("dst"), salt_count(hot, "src"))
+    spread = (
+        links.where(is_hot)
+        .withColumn("salt", salt)
+        .repartition(partitions, "src", "salt")
+        .drop("salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return PreparedLinks(main=main, hot=spread, hot_ids=ids)
 
-def contributions(links: DataFrame, hot: dict[str, int], state: DataFrame) -> DataFrame:
+
+def contributions(links: PreparedLinks, state: DataFrame) -> DataFrame:
     """``dst, share``: rank each link carries, ``rank * n / out_links``."""
-    salt = F.explode(F.sequence(F.lit(0), salt_count(hot, "id") - 1)) if hot else F.lit(0)
     senders = state.where(F.col("out_links") > 0).select(
-        F.col("id").alias("src"),
-        salt.alias("salt"),
-        (F.col("rank") / F.col("out_links")).alias("unit"),
+        F.col("id").alias("src"), (F.col("rank") / F.col("out_links")).alias("unit")
+    )
+    shares = links.main.join(senders.hint("shuffle_hash"), "src").select(
+        "dst", (F.col("unit") * F.col("n")).alias("share")
     )
-    joined = links.join(senders.hint("shuffle_hash"), ["src", "salt"], "inner")
-    return joined.select("dst", (F.col("unit") * F.col("n")).alias("share"))
+    if links.hot is not None:
+        hot_senders = senders.where(F.col("src").isin(links.hot_ids))
+        hot_shares = links.hot.join(F.broadcast(hot_senders), "src").select(
+            "dst", (F.col("unit") * F.col("n")).alias("share")
+        )
+        shares = shares.unionByName(hot_shares)
+    return shares
 
 
-def rank_step(links: DataFrame, hot: dict[str, int], state: DataFrame, damping: float) -> DataFrame:
+def rank_step(links: PreparedLinks, state: DataFrame, damping: float) -> DataFrame:
     """One propagation step: new ``id, rank, prev_rank, out_links``.
 
     Link shares and one zero-share row per node are unioned before a single
@@ -210,7 +249,7 @@ def rank_step(links: DataFrame, hot: dict[str, int], state: DataFrame, damping:
     side and every node keeps its previous rank and link count.
     """
     null_d = F.lit(None).cast("double")
-    incoming = contributions(links, hot, state).select(
+    incoming = contributions(links, state).select(
         F.col("dst").alias("id"), "share", null_d.alias("prev_rank"), null_d.alias("out_links")
     )
     own = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev_rank"), "out_links")
@@ -273,22 +312,21 @@ def _delete_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _materialize(state: DataFrame, path: str, tol: float) -> tuple[DataFrame, int, float]:
-    """Write a state to Parquet, measuring its change on the way.
+def _checkpoint(state: DataFrame, tol: float) -> tuple[DataFrame, int, float]:
+    """Materialise a state with a reliable checkpoint, measuring its change.
 
-    Returns the state read back, the number of nodes that moved more than
-    ``tol`` and the total absolute change (both observed during the write,
-    so no second pass over the data).
+    Returns the checkpointed state, the number of nodes that moved more than
+    ``tol`` and the summed absolute change, both observed while the state is
+    computed, so there is no second pass.
     """
     obs = Observation()
-    state.observe(
+    done = state.observe(
         obs,
         unconverged_count(state, tol).alias("unconverged"),
         F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("l1"),
-    ).write.mode("errorifexists").parquet(path)
+    ).checkpoint(eager=True)
     metrics = obs.get
-    back = state.sparkSession.read.schema(WORK_STATE_SCHEMA).parquet(path)
-    return back, int(metrics["unconverged"] or 0), float(metrics["l1"] or 0.0)
+    return done, int(metrics["unconverged"] or 0), float(metrics["l1"] or 0.0)
 
 
 def _check_args(damping: float, max_iter: int) -> None:
@@ -298,6 +336,52 @@ def _check_args(damping: float, max_iter: int) -> None:
         raise ValueError(f"max_iter must be at least 1, got {max_iter!r}")
 
 
+class _StateSaver:
+    """Writes each step's state as Parquet in the background, keeping the newest."""
+
+    def __init__(self, spark: SparkSession, run_dir: str, every: int) -> None:
+        self.spark = spark
+        self.run_dir = run_dir
+        self.every = every
+        self.pool = ThreadPoolExecutor(max_workers=1) if every > 0 else None
+        self.pending: Future | None = None
+        self.saved: list[str] = []
+
+    def submit(self, step: int, state: DataFrame) -> None:
+        if self.pool is None or step % self.every:
+            return
+        self.wait()
+        path = f"{self.run_dir}/step-{step:05d}"
+        self.pending = self.pool.submit(self._save, state, path)
+
+    def _save(self, state: DataFrame, path: str) -> None:
+        save_state_with_links(state, path)
+        self.saved.append(path)
+        while len(self.saved) > 1:
+            _delete_path(self.spark, self.saved.pop(0))
+
+    def wait(self) -> None:
+        if self.pending is not None:
+            self.pending.result()
+            self.pending = None
+
+    def close(self) -> None:
+        try:
+            self.wait()
+        finally:
+            if self.pool is not None:
+                self.pool.shutdown(wait=True)
+
+    @property
+    def last(self) -> str:
+        return self.saved[-1] if self.saved else ""
+
+
+def save_state_with_links(state: DataFrame, path: str) -> None:
+    """Write a working state (with ``out_links``) as Parquet to a new folder."""
+    state.select("id", "rank", "prev_rank", "out_links").write.mode("errorifexists").parquet(path)
+
+
 def run_ranking(
     graph: RankGraph,
     damping: float = DEFAULT_DAMPING,
@@ -307,45 +391,49 @@ def run_ranking(
     run_dir: str | None = None,
     stop_early: bool = True,
     hot_links: float | None = None,
-    keep_steps: int = 1,
     l1_tol: float | None = None,
+    save_every: int = 1,
 ) -> RankRun:
     """Iterate :func:`rank_step` until converged or ``max_iter`` steps.
 
     Converged means no rank moved by more than ``tol`` in the last step or,
     with ``l1_tol``, that the summed absolute change was at most ``l1_tol``.
-    At least one step runs.  ``initial`` (``id, rank``) resumes from saved
-    ranks.  With ``stop_early=False`` exactly ``max_iter`` steps run.  Each
-    step's state is kept under ``run_dir`` (a fresh folder under the
-    checkpoint folder by default); older steps beyond ``keep_steps`` are
-    removed, as this run wrote them.
+    At least one step runs; with ``stop_early=False`` exactly ``max_iter``.
+    ``initial`` (``id, rank``) resumes from saved ranks.  Every
+    ``save_every`` steps the state is saved as Parquet under ``run_dir`` (a
+    fresh folder under the checkpoint folder by default); only the newest
+    save is kept.  ``save_every=0`` saves nothing.
     """
     _check_args(damping, max_iter)
     spark = graph.spark
+    parts = default_parallelism(spark)
     run_dir = (run_dir or scratch_path(spark, "rank")).rstrip("/")
     hot = hot_sources(graph, hot_links)
-    links = salted_links(graph, hot).persist(StorageLevel.MEMORY_AND_DISK)
-    written: list[str] = []
+    previous_aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    links = prepare_links(graph, hot, parts)
+    saver = _StateSaver(spark, run_dir, save_every)
     try:
-        state, _, _ = _materialize(initial_state(graph, initial), f"{run_dir}/step-00000", tol)
-        written.append(f"{run_dir}/step-00000")
+        start = initial_state(graph, initial).repartition(parts, "id")
+        state, _, _ = _checkpoint(start, tol)
         trace: list[int] = []
         l1_trace: list[float] = []
         seconds: list[float] = []
         converged = False
         for k in range(1, int(max_iter) + 1):
             t0 = time.perf_counter()
-            path = f"{run_dir}/step-{k:05d}"
-            state, moved, l1 = _materialize(rank_step(links, hot, state, float(damping)), path, tol)
+            state, moved, l1 = _checkpoint(rank_step(links, state, float(damping)), tol)
             seconds.append(time.perf_counter() - t0)
             trace.append(moved)
             l1_trace.append(l1)
-            written.append(path)
-            while len(written) > max(keep_steps, 1):
-                _delete_path(spark, written.pop(0))
+            saver.submit(k, state)
             converged = moved == 0 if l1_tol is None else l1 <= l1_tol
             if stop_early and converged:
                 break
+        if save_every > 0 and len(trace) % save_every:
+            saver.every = 1
+            saver.submit(len(trace), state)
+        saver.wait()
         return RankRun(
             state=state,
             iterations=len(trace),
@@ -354,10 +442,12 @@ def run_ranking(
             l1_trace=l1_trace,
             step_seconds=seconds,
             run_dir=run_dir,
-            last_state_path=written[-1],
+            last_state_path=saver.last,
         )
     finally:
+        saver.close()
         links.unpersist()
+        spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
 
 
 def rank_until_converged(

@@ -85,6 +85,10 @@ GROUP BY d ORDER BY adds DESC, dst LIMIT 20"""
 RANK_LINK_GRAPH_SQL = rank_iteration_sql(
     cte=EVENTS_CTE, heads="SELECT src AS id FROM cur", edges="SELECT src, dst FROM cur"
 ) + "SELECT id, rank FROM it WHERE k = (SELECT max(k) FROM it)"
+ANALYZE_LINK_GRAPH_SQL = rank_iteration_sql(
+    cte=EVENTS_CTE, heads="SELECT src AS id FROM cur", edges="SELECT src, dst FROM cur"
+) + """, final AS (SELECT id, rank FROM it WHERE k = (SELECT max(k) FROM it))
+SELECT id, rank FROM final ORDER BY rank DESC, id LIMIT 10"""
 SNAPSHOT_TOP_TEN_SQL = " UNION ALL ".join(
     "SELECT * FROM ("
     + rank_iteration_sql(

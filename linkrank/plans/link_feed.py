@@ -85,6 +85,13 @@ GROUP BY d ORDER BY adds DESC, dst LIMIT 20"""
 RANK_LINK_GRAPH_SQL = rank_iteration_sql(
     cte=EVENTS_CTE, heads="SELECT src AS id FROM cur", edges="SELECT src, dst FROM cur"
 ) + "SELECT id, rank FROM it WHERE k = (SELECT max(k) FROM it)"
+IN_DEGREE_OF_CURRENT_LINKS_SQL = f"""WITH {EVENTS_CTE}
+SELECT dst, count(*)::BIGINT AS in_links FROM cur GROUP BY dst"""
+HOURLY_LINK_COUNTS_SQL = f"""WITH {EVENTS_CTE}
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       count(*) FILTER (WHERE a = 'add')::BIGINT AS adds,
+       count(*) FILTER (WHERE a = 'remove')::BIGINT AS removes
+FROM valid GROUP BY 1"""
 ANALYZE_LINK_GRAPH_SQL = rank_iteration_sql(
     cte=EVENTS_CTE, heads="SELECT src AS id FROM cur", edges="SELECT src, dst FROM cur"
 ) + """, final AS (SELECT id, rank FROM it WHERE k = (SELECT max(k) FROM it))

@@ -337,7 +337,13 @@ def _check_args(damping: float, max_iter: int) -> None:
 
 
 class _StateSaver:
-    """Writes each step's state as Parquet in the background, keeping the newest."""
+    """Saves the newest state as Parquet in the background, keeping one save.
+
+    The loop never waits for a save: when a save is still running, the next
+    state to save is the newest one once it finishes, so intermediate states
+    are skipped only while saving lags behind.  :meth:`finish` saves the
+    final state before the run returns.
+    """
 
     def __init__(self, spark: SparkSession, run_dir: str, every: int) -> None:
         self.spark = spark
@@ -346,20 +352,33 @@ class _StateSaver:
         self.pool = ThreadPoolExecutor(max_workers=1) if every > 0 else None
         self.pending: Future | None = None
         self.saved: list[str] = []
+        self.saved_step = -1
 
-    def submit(self, step: int, state: DataFrame) -> None:
-        if self.pool is None or step % self.every:
+    def submit(self, step: int, state: DataFrame, force: bool = False) -> None:
+        if self.pool is None or (step % self.every and not force):
             return
+        if self.pending is not None and not self.pending.done():
+            if not force:
+                return
+            self.wait()
         self.wait()
         path = f"{self.run_dir}/step-{step:05d}"
-        self.pending = self.pool.submit(self._save, state, path)
+        self.pending = self.pool.submit(self._save, state, path, step)
 
-    def _save(self, state: DataFrame, path: str) -> None:
+    def _save(self, state: DataFrame, path: str, step: int) -> None:
         save_state_with_links(state, path)
         self.saved.append(path)
+        self.saved_step = step
         while len(self.saved) > 1:
             _delete_path(self.spark, self.saved.pop(0))
 
+    def finish(self, step: int, state: DataFrame) -> None:
+        if self.pool is not None and self.saved_step != step:
+            self.wait()
+            if self.saved_step != step:
+                self.submit(step, state, force=True)
+        self.wait()
+
     def wait(self) -> None:
         if self.pending is not None:
             self.pending.result()
@@ -401,13 +420,17 @@ def run_ranking(
     At least one step runs; with ``stop_early=False`` exactly ``max_iter``.
     ``initial`` (``id, rank``) resumes from saved ranks.  Every
     ``save_every`` steps the state is saved as Parquet under ``run_dir`` (a
-    fresh folder under the checkpoint folder by default); only the newest
-    save is kept.  ``save_every=0`` saves nothing.
+    fresh folder under the checkpoint folder by default) without holding up
+    the loop; only the newest save is kept and the final state is always
+    saved.  ``save_every=0`` saves nothing.
     """
     _check_args(damping, max_iter)
     spark = graph.spark
     parts = default_parallelism(spark)
     run_dir = (run_dir or scratch_path(spark, "rank")).rstrip("/")
+    # The aggregated links feed the hot-source scan, the cached link tables and
+    # the starting state; computing them once saves two passes over the input.
+    graph = RankGraph(nodes=graph.nodes, links=graph.links.persist(StorageLevel.MEMORY_AND_DISK))
     hot = hot_sources(graph, hot_links)
     previous_aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -430,10 +453,7 @@ def run_ranking(
             converged = moved == 0 if l1_tol is None else l1 <= l1_tol
             if stop_early and converged:
                 break
-        if save_every > 0 and len(trace) % save_every:
-            saver.every = 1
-            saver.submit(len(trace), state)
-        saver.wait()
+        saver.finish(len(trace), state)
         return RankRun(
             state=state,
             iterations=len(trace),
@@ -447,6 +467,7 @@ def run_ranking(
     finally:
         saver.close()
         links.unpersist()
+        graph.links.unpersist()
         spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
 
 

@@ -15,7 +15,7 @@ from ..operators.topk import top_k
 from ..sources.adjacency import parse_adjacency
 from ..sources.tables import load_table
 
-APPROX_RSD = 0.005
+APPROX_RSD = 0.007
 QUANTILE_ACCURACY = 10_000
 
 
@@ -148,7 +148,7 @@ def adjacency_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimates of ranked nodes and heads (2% bound; rsd 0.5%)."""
+    """HyperLogLog++ estimates of ranked nodes and heads (2% bound; rsd 0.7%, a 2.9 sigma margin)."""
     adj = adjacency(spark, tables_dir)
     ids = adj.select("id", F.lit(True).alias("head")).union(
         G.all_edges(adj).select(F.col("dst").alias("id"), F.lit(False).alias("head"))

@@ -131,9 +131,10 @@ def crawler_report(events: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -
     late = reason.isNull() & (
         (F.unix_micros("arrival_time") - F.unix_micros("event_time")) > F.lit(after_seconds * 1_000_000)
     )
-    per_event = events.groupBy("event_id").agg(
+    # Copies of an event share its crawler, so grouping by both keeps one row
+    # per event while the aggregation buffer stays fixed-width (hash-based).
+    per_event = events.groupBy("event_id", "crawler").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("crawler").alias("crawler"),
         F.max(reason.isNotNull()).alias("invalid"),
         F.max(late).alias("late"),
     )

@@ -54,6 +54,7 @@ from .graph import all_edges
 DEFAULT_DAMPING = 0.85
 DEFAULT_TOLERANCE = 0.001
 DEFAULT_MAX_ITER = 200
+MAX_HOT_SOURCES = 1024
 
 WORK_STATE_SCHEMA = T.StructType(
     [
@@ -163,15 +164,17 @@ def init_ranks(adjacency: DataFrame) -> DataFrame:
 def hot_sources(graph: RankGraph, hot_links: float | None = None) -> dict[str, int]:
     """Sources with more than ``hot_links`` links, mapped to their salt counts.
 
-    By default ``hot_links`` is one partition's fair share of all links, so at
-    most as many sources as there are partitions can be hot; the collected
-    mapping is bounded by that.
+    By default ``hot_links`` is one partition's fair share of all links (and
+    at least ``links / MAX_HOT_SOURCES``), so at most ``min(partitions,
+    MAX_HOT_SOURCES)`` sources can be hot; the collected mapping, inlined in
+    the plan, is bounded by that.  Other sources take the ordinary path.
     """
     spark = graph.spark
     per_src = out_links(graph)
     if hot_links is None:
         total = per_src.agg(F.sum("out_links")).first()[0] or 0.0
-        hot_links = max(math.ceil(total / default_parallelism(spark)), 1)
+        fair_share = math.ceil(total / default_parallelism(spark))
+        hot_links = max(fair_share, math.ceil(total / MAX_HOT_SOURCES), 1)
     rows = (
         per_src.where(F.col("out_links") > hot_links)
         .select("src", F.ceil(F.col("out_links") / F.lit(float(hot_links))).cast("int").alias("salts"))

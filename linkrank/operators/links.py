@@ -17,7 +17,6 @@ from ..functions.text import trim_ascii
 from .graph import degree_stats
 
 ACTIONS = ["add", "remove"]
-QUARANTINE_REASONS = ["missing_src", "missing_dst", "missing_time", "bad_action"]
 LATE_AFTER_SECONDS = 3600
 
 

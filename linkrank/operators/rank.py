@@ -474,6 +474,11 @@ def run_ranking(
         spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
 
 
+def load_run_state(spark: SparkSession, path: str) -> DataFrame:
+    """``id, rank`` of a state saved by :func:`run_ranking`, ready to resume from."""
+    return spark.read.schema(WORK_STATE_SCHEMA).parquet(path).select("id", "rank")
+
+
 def rank_until_converged(
     adjacency: DataFrame,
     damping: float = DEFAULT_DAMPING,

@@ -11,7 +11,7 @@ from ..operators import links as L
 from ..operators import rank as R
 from ..operators.topk import top_k
 from ..sources.tables import load_table
-from .ranking import rank_order, top_k_ranks
+from .ranking import top_k_ranks
 from .sql import rank_iteration_sql
 
 SNAPSHOT_CUTOFFS = ["2026-11-01 00:00:00", "2026-12-01 00:00:00", "2027-01-01 00:00:00"]
@@ -183,6 +183,3 @@ def snapshot_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def rank_link_top(ranks: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(ranks, k, rank_order(), position=None).select("id", "rank")

@@ -49,8 +49,6 @@ it(k, id, rank, prev_rank) AS (
 """
 
 
-FINAL_STEP = "SELECT id, rank, prev_rank FROM it WHERE k = (SELECT max(k) FROM it) AND k > 0"
-
 READ_ADJACENCY_SQL = f"WITH {ADJ_CTE} SELECT file, \"offset\", id, neighbors FROM adj"
 TO_EDGES_SQL = f"WITH {ADJ_CTE} SELECT src, dst FROM edges_all WHERE src <> dst"
 OUT_DEGREES_SQL = (

@@ -57,9 +57,3 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     lines = raw.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     return parse_adjacency(lines)
 
-
-def adjacency_to_lines(adjacency: DataFrame) -> DataFrame:
-    """Render adjacency rows back to ``node target ...`` text (single spaces)."""
-    return adjacency.select(
-        F.concat_ws(" ", F.concat(F.array("id"), "neighbors")).alias("value")
-    )

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import is_decimal, tokens
 from .adjacency import TEXT_SCHEMA
@@ -16,8 +15,6 @@ from .adjacency import TEXT_SCHEMA
 # Labels of the five statistics lines, in the order they are written.
 STAT_LABELS = ["total nodes", "total edges", "max degree", "min degree", "average degree"]
 
-RANK_LINE_REASONS = ["blank", "missing_rank", "extra_field", "bad_number"]
-
 
 def classify_rank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``id``, ``rank`` and ``reason`` (null for a valid line) to rank text lines.
@@ -145,7 +142,3 @@ def read_graph_stats(spark: SparkSession, path: str) -> DataFrame:
         F.col("`average degree`").cast("double").alias("avg_degree"),
     )
 
-
-RANK_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType(), False), T.StructField("rank", T.DoubleType(), True)]
-)

@@ -17,7 +17,7 @@ TOKEN_PATTERN = r"[^ \t\n\r\x0B\f]+"
 
 # A finite decimal number: optional sign, digits with at most one point
 # (at least one digit), optional exponent of E or e, optional sign and digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def tokens(line: Column | str) -> Column:

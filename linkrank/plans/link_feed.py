@@ -174,7 +174,7 @@ def snapshot_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
     parts = []
     for cutoff in SNAPSHOT_CUTOFFS:
-        t = F.to_timestamp(F.lit(cutoff))
+        t = F.to_timestamp(F.lit(cutoff.replace(" ", "T") + "Z"))
         links = L.current_links(events.where(F.col("event_time") < t))
         run = R.run_ranking(link_rank_graph(links))
         parts.append(top_k_ranks(run.ranks(), 10).select(t.alias("snapshot"), "position", "id", "rank"))

@@ -433,6 +433,7 @@ def run_ranking(
     run_dir = (run_dir or scratch_path(spark, "rank")).rstrip("/")
     # The aggregated links feed the hot-source scan, the cached link tables and
     # the starting state; computing them once saves two passes over the input.
+    owns_cache = not graph.links.storageLevel.useMemory and not graph.links.storageLevel.useDisk
     graph = RankGraph(nodes=graph.nodes, links=graph.links.persist(StorageLevel.MEMORY_AND_DISK))
     hot = hot_sources(graph, hot_links)
     previous_aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
@@ -470,7 +471,8 @@ def run_ranking(
     finally:
         saver.close()
         links.unpersist()
-        graph.links.unpersist()
+        if owns_cache:
+            graph.links.unpersist()
         spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
 
 

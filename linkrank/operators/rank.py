@@ -48,13 +48,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import default_parallelism, scratch_path
+from ..session import default_parallelism, ensure_checkpoint_dir, scratch_path
 from .graph import all_edges
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_TOLERANCE = 0.001
 DEFAULT_MAX_ITER = 200
 MAX_HOT_SOURCES = 1024
+LINKS_PER_PARTITION = 2_000_000
 
 WORK_STATE_SCHEMA = T.StructType(
     [
@@ -161,7 +162,19 @@ def init_ranks(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def hot_sources(graph: RankGraph, hot_links: float | None = None) -> dict[str, int]:
+def loop_partitions(spark: SparkSession, total_links: float) -> int:
+    """Partitions for the loop's links and state.
+
+    Enough that each holds at most ``LINKS_PER_PARTITION`` links and every
+    core has work, but never more than ``spark.sql.shuffle.partitions``.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total_links / LINKS_PER_PARTITION), 1)
+    return max(1, min(default_parallelism(spark), wanted))
+
+
+def hot_sources(
+    graph: RankGraph, hot_links: float | None = None, total_links: float | None = None, partitions: int | None = None
+) -> dict[str, int]:
     """Sources with more than ``hot_links`` links, mapped to their salt counts.
 
     By default ``hot_links`` is one partition's fair share of all links (and
@@ -172,8 +185,8 @@ def hot_sources(graph: RankGraph, hot_links: float | None = None) -> dict[str, i
     spark = graph.spark
     per_src = out_links(graph)
     if hot_links is None:
-        total = per_src.agg(F.sum("out_links")).first()[0] or 0.0
-        fair_share = math.ceil(total / default_parallelism(spark))
+        total = total_links if total_links is not None else (per_src.agg(F.sum("out_links")).first()[0] or 0.0)
+        fair_share = math.ceil(total / (partitions or default_parallelism(spark)))
         hot_links = max(fair_share, math.ceil(total / MAX_HOT_SOURCES), 1)
     rows = (
         per_src.where(F.col("out_links") > hot_links)
@@ -429,18 +442,25 @@ def run_ranking(
     """
     _check_args(damping, max_iter)
     spark = graph.spark
-    parts = default_parallelism(spark)
+    ensure_checkpoint_dir(spark)
     run_dir = (run_dir or scratch_path(spark, "rank")).rstrip("/")
     # The aggregated links feed the hot-source scan, the cached link tables and
     # the starting state; computing them once saves two passes over the input.
     owns_cache = not graph.links.storageLevel.useMemory and not graph.links.storageLevel.useDisk
     graph = RankGraph(nodes=graph.nodes, links=graph.links.persist(StorageLevel.MEMORY_AND_DISK))
-    hot = hot_sources(graph, hot_links)
-    previous_aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    links = prepare_links(graph, hot, parts)
+    total = float(out_links(graph).agg(F.sum("out_links")).first()[0] or 0.0)
+    parts = loop_partitions(spark, total)
+    hot = hot_sources(graph, hot_links, total_links=total, partitions=parts)
+    # The loop's exchanges must produce exactly ``parts`` partitions so that
+    # the state stays co-partitioned with the cached links.
+    loop_conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    previous_conf = {k: spark.conf.get(k, None) for k in loop_conf}
     saver = _StateSaver(spark, run_dir, save_every)
+    links: PreparedLinks | None = None
     try:
+        for k, v in loop_conf.items():
+            spark.conf.set(k, v)
+        links = prepare_links(graph, hot, parts)
         start = initial_state(graph, initial).repartition(parts, "id")
         state, _, _ = _checkpoint(start, tol)
         trace: list[int] = []
@@ -470,10 +490,15 @@ def run_ranking(
         )
     finally:
         saver.close()
-        links.unpersist()
+        if links is not None:
+            links.unpersist()
         if owns_cache:
             graph.links.unpersist()
-        spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
+        for k, v in previous_conf.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def load_run_state(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,10 @@ Sources with more links than one task should carry (``hot_links``) are kept
 apart: their links are spread over several partitions by a salt taken from a
 hash of the target, and joined with a broadcast of the hot sources' own state
 rows.  At most ``links / hot_links`` sources can be hot, so that broadcast has
-a proven bound (by default the number of partitions).
+a proven bound (by default the smaller of the partition count and
+``MAX_HOT_SOURCES``).  The partition count itself follows the number of links
+(``LINKS_PER_PARTITION`` each, at least one per core, at most
+``spark.sql.shuffle.partitions``).
 
 The loop runs with adaptive execution switched off: the plan is the same
 every step, coalescing would break the co-partitioning, and the cached side
@@ -38,10 +41,10 @@ step) so that a stopped run can resume from it.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 import time
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession

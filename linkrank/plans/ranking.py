@@ -77,6 +77,28 @@ def rank_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dangling_mass(state: DataFrame) -> DataFrame:
+    """How much of the final rank sits on nodes that pass none on.
+
+    Nodes without a link to another node keep their rank; in the
+    unnormalised form it is never redistributed.  One aggregation over the
+    final state, whose ``out_links`` already says which nodes these are.
+    """
+    dangling = F.col("out_links") == 0
+    return state.agg(
+        F.count(F.lit(1)).cast("bigint").alias("ranked_nodes"),
+        F.count_if(dangling).cast("bigint").alias("dangling_nodes"),
+        F.sum("rank").alias("rank_sum"),
+        F.coalesce(F.sum(F.when(dangling, F.col("rank"))), F.lit(0.0)).alias("dangling_rank_sum"),
+    ).select(
+        "*", (F.col("dangling_rank_sum") / F.col("rank_sum")).alias("dangling_share")
+    )
+
+
+def dangling_rank_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dangling_mass(converged_run(spark, tables_dir).state)
+
+
 def rank_buckets(ranks: DataFrame, base: float = 0.15) -> DataFrame:
     """Doubling buckets above the base rank: ``floor(log2(rank / base))``, at least 0."""
     bucket = F.greatest(F.floor(F.log2(F.col("rank") / F.lit(base))), F.lit(0)).cast("int")

@@ -145,6 +145,14 @@ last AS (SELECT count(*) FILTER (WHERE abs(rank - prev_rank) > 0.001) AS moved F
 SELECT count(*)::BIGINT AS ranked_nodes, (SELECT n FROM steps)::INTEGER AS steps,
        (SELECT moved FROM last) = 0 AS converged,
        sum(rank) AS rank_sum, min(rank) AS rank_min, max(rank) AS rank_max FROM final"""
+DANGLING_RANK_MASS_SQL = rank_iteration_sql() + f""", {_FINAL},
+senders AS (SELECT DISTINCT src AS id FROM links)
+SELECT count(*)::BIGINT AS ranked_nodes,
+       count(*) FILTER (WHERE id NOT IN (SELECT id FROM senders))::BIGINT AS dangling_nodes,
+       sum(rank) AS rank_sum,
+       coalesce(sum(rank) FILTER (WHERE id NOT IN (SELECT id FROM senders)), 0) AS dangling_rank_sum,
+       coalesce(sum(rank) FILTER (WHERE id NOT IN (SELECT id FROM senders)), 0) / sum(rank) AS dangling_share
+FROM final"""
 RANK_HISTOGRAM_SQL = rank_iteration_sql() + f""", {_FINAL},
 b AS (SELECT greatest(floor(log2(rank / 0.15)), 0)::INTEGER AS bucket, rank FROM final)
 SELECT bucket, count(*)::BIGINT AS nodes, sum(rank) AS rank_sum FROM b GROUP BY bucket"""

@@ -41,6 +41,7 @@ CASES = [
     (RK.convergence_trace, S.CONVERGENCE_TRACE_SQL),
     (RK.rank_summary, S.RANK_SUMMARY_SQL),
     (RK.rank_histogram, S.RANK_HISTOGRAM_SQL),
+    (RK.dangling_rank_mass, S.DANGLING_RANK_MASS_SQL),
     (RK.rank_quantiles, S.RANK_QUANTILES_SQL),
     (RK.top_k_nodes, S.TOP_K_SQL),
     (RK.top_contributors, S.TOP_CONTRIBUTORS_SQL),

@@ -1,2 +1,71 @@
-"""Clean a corpus of documents for training, stage by stage."""
-STAGES = []
+"""Clean a corpus for training: toxicity, repeated lines, near copies, benchmark leaks, then encoding.
+
+Each stage takes the documents that the one before it kept.  Between stages the
+documents are written as Parquet and read again, so a lost executor costs one stage at most.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkrank.llm.byte_bpe import encode_texts
+from linkrank.llm.corpus import materialise, read_table
+from linkrank.llm.decontaminate import find_benchmark_items
+from linkrank.llm.line_dedup import remove_repeated_lines
+from linkrank.llm.ngram_join import link_documents
+from linkrank.llm.toxicity import score_toxicity
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not among ``ids``; a null id equals a null id."""
+    ids = ids.select(F.col("doc_id").alias("gone_id")).distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["gone_id"]), "left_anti")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model, learned from the labels table, does not reject."""
+    scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return _without(docs, scores.where("predicted = 1"))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the lines that stand earlier in the corpus; documents left without any go."""
+    kept = remove_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    lengths = {"n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {}
+    return kept.withColumns(lengths).select(*docs.columns) if lengths else kept.select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of every group of near-identical documents."""
+    groups = link_documents(docs)
+    return _without(docs, groups.where("component_id <> doc_id"))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents in which no benchmark item was found."""
+    return _without(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token count and digests of ids and decoded text for every document that is left."""
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), digests_only=True)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_repeated_lines),
+    ("near copies", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialise(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

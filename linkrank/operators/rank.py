@@ -57,7 +57,6 @@ from .graph import all_edges
 DEFAULT_DAMPING = 0.85
 DEFAULT_TOLERANCE = 0.001
 DEFAULT_MAX_ITER = 200
-MAX_HOT_SOURCES = 1024
 LINKS_PER_PARTITION = 2_000_000
 
 WORK_STATE_SCHEMA = T.StructType(
@@ -168,11 +167,11 @@ def init_ranks(adjacency: DataFrame) -> DataFrame:
 def loop_partitions(spark: SparkSession, total_links: float) -> int:
     """Partitions for the loop's links and state.
 
-    Enough that each holds at most ``LINKS_PER_PARTITION`` links and every
-    core has work, but never more than ``spark.sql.shuffle.partitions``.
+    Enough that each holds at most ``LINKS_PER_PARTITION`` links.  A small
+    graph gets one per core, or ``spark.sql.shuffle.partitions`` if fewer.
     """
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(total_links / LINKS_PER_PARTITION), 1)
-    return max(1, min(default_parallelism(spark), wanted))
+    small = min(default_parallelism(spark), spark.sparkContext.defaultParallelism)
+    return max(1, small, math.ceil(total_links / LINKS_PER_PARTITION))
 
 
 def hot_sources(
@@ -180,17 +179,15 @@ def hot_sources(
 ) -> dict[str, int]:
     """Sources with more than ``hot_links`` links, mapped to their salt counts.
 
-    By default ``hot_links`` is one partition's fair share of all links (and
-    at least ``links / MAX_HOT_SOURCES``), so at most ``min(partitions,
-    MAX_HOT_SOURCES)`` sources can be hot; the collected mapping, inlined in
-    the plan, is bounded by that.  Other sources take the ordinary path.
+    By default ``hot_links`` is one partition's fair share of all links, so
+    fewer sources than partitions can be hot, which bounds the collected
+    mapping.  Other sources take the ordinary path.
     """
     spark = graph.spark
     per_src = out_links(graph)
     if hot_links is None:
         total = total_links if total_links is not None else (per_src.agg(F.sum("out_links")).first()[0] or 0.0)
-        fair_share = math.ceil(total / (partitions or default_parallelism(spark)))
-        hot_links = max(fair_share, math.ceil(total / MAX_HOT_SOURCES), 1)
+        hot_links = max(math.ceil(total / (partitions or default_parallelism(spark))), 1)
     rows = (
         per_src.where(F.col("out_links") > hot_links)
         .select("src", F.ceil(F.col("out_links") / F.lit(float(hot_links))).cast("int").alias("salts"))
@@ -199,23 +196,13 @@ def hot_sources(
     return {r["src"]: int(r["salts"]) for r in rows}
 
 
-def salt_count(hot: dict[str, int], key: str) -> F.Column:
-    """Salts of a node id: its entry in the hot mapping, else 1."""
-    if not hot:
-        return F.lit(1)
-    pairs = []
-    for k, v in hot.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
-
-
 @dataclass
 class PreparedLinks:
     """Cached link tables of one run: co-partitioned ``main``, salted ``hot``."""
 
     main: DataFrame
     hot: DataFrame | None
-    hot_ids: list[str]
+    hot_table: DataFrame | None
 
     def unpersist(self) -> None:
         self.main.unpersist()
@@ -228,19 +215,18 @@ def prepare_links(graph: RankGraph, hot: dict[str, int], partitions: int) -> Pre
     links = graph.links.select("src", "dst", "n")
     if not hot:
         main = links.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-        return PreparedLinks(main=main, hot=None, hot_ids=[])
-    ids = list(hot)
-    is_hot = F.col("src").isin(ids)
-    main = links.where(~is_hot).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    salt = F.pmod(F.xxhash64("dst"), salt_count(hot, "src"))
+        return PreparedLinks(main=main, hot=None, hot_table=None)
+    # Fewer rows than the loop has partitions.
+    table = F.broadcast(graph.spark.createDataFrame(list(hot.items()), "src string, salts int"))
+    main = links.join(table, "src", "left_anti").repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
     spread = (
-        links.where(is_hot)
-        .withColumn("salt", salt)
+        links.join(table, "src")
+        .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")))
         .repartition(partitions, "src", "salt")
-        .drop("salt")
+        .drop("salt", "salts")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return PreparedLinks(main=main, hot=spread, hot_ids=ids)
+    return PreparedLinks(main=main, hot=spread, hot_table=table)
 
 
 def contributions(links: PreparedLinks, state: DataFrame) -> DataFrame:
@@ -252,7 +238,7 @@ def contributions(links: PreparedLinks, state: DataFrame) -> DataFrame:
         "dst", (F.col("unit") * F.col("n")).alias("share")
     )
     if links.hot is not None:
-        hot_senders = senders.where(F.col("src").isin(links.hot_ids))
+        hot_senders = senders.join(links.hot_table, "src", "left_semi")
         hot_shares = links.hot.join(F.broadcast(hot_senders), "src").select(
             "dst", (F.col("unit") * F.col("n")).alias("share")
         )
@@ -356,12 +342,10 @@ def _check_args(damping: float, max_iter: int) -> None:
 
 
 class _StateSaver:
-    """Saves the newest state as Parquet in the background, keeping one save.
+    """Saves every due state as Parquet while the next step runs, keeping the newest save.
 
-    The loop never waits for a save: when a save is still running, the next
-    state to save is the newest one once it finishes, so intermediate states
-    are skipped only while saving lags behind.  :meth:`finish` saves the
-    final state before the run returns.
+    A state waits for the save before it, so none is skipped.  :meth:`finish`
+    saves the final state before the run returns.
     """
 
     def __init__(self, spark: SparkSession, run_dir: str, every: int) -> None:
@@ -376,10 +360,6 @@ class _StateSaver:
     def submit(self, step: int, state: DataFrame, force: bool = False) -> None:
         if self.pool is None or (step % self.every and not force):
             return
-        if self.pending is not None and not self.pending.done():
-            if not force:
-                return
-            self.wait()
         self.wait()
         path = f"{self.run_dir}/step-{step:05d}"
         self.pending = self.pool.submit(self._save, state, path, step)
@@ -439,8 +419,8 @@ def run_ranking(
     At least one step runs; with ``stop_early=False`` exactly ``max_iter``.
     ``initial`` (``id, rank``) resumes from saved ranks.  Every
     ``save_every`` steps the state is saved as Parquet under ``run_dir`` (a
-    fresh folder under the checkpoint folder by default) without holding up
-    the loop; only the newest save is kept and the final state is always
+    fresh folder under the checkpoint folder by default) while the next step
+    runs; only the newest save is kept and the final state is always
     saved.  ``save_every=0`` saves nothing.
     """
     _check_args(damping, max_iter)
@@ -504,6 +484,13 @@ def run_ranking(
                 spark.conf.set(k, v)
 
 
+def require_converged(run: RankRun) -> RankRun:
+    """The run itself, or an error if its step limit ended it before its promised accuracy."""
+    if not run.converged:
+        raise RuntimeError(f"ranking did not converge within {run.iterations} steps")
+    return run
+
+
 def load_run_state(spark: SparkSession, path: str) -> DataFrame:
     """``id, rank`` of a state saved by :func:`run_ranking`, ready to resume from."""
     return spark.read.schema(WORK_STATE_SCHEMA).parquet(path).select("id", "rank")

@@ -183,7 +183,7 @@ def fixed_point_l1_tolerance(damping: float, rel_error: float = FIXED_POINT_REL_
 def rank_fixed_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = R.graph_from_adjacency(adjacency(spark, tables_dir))
     run = R.run_ranking(g, max_iter=10_000, l1_tol=fixed_point_l1_tolerance(R.DEFAULT_DAMPING))
-    return run.ranks()
+    return R.require_converged(run).ranks()
 
 
 def state_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

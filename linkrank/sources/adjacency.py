@@ -53,7 +53,7 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     ``file`` is the path of the source file.  The text source does not expose
     byte offsets, so ``offset`` is null here.
     """
-    raw = spark.read.schema(TEXT_SCHEMA).text(path)
+    raw = spark.read.schema(TEXT_SCHEMA).text(path, lineSep="\n")
     lines = raw.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     return parse_adjacency(lines)
 

@@ -48,7 +48,7 @@ def parse_rank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     """Read ``node<TAB>rank`` text from a file or folder; invalid lines are skipped."""
-    raw = spark.read.schema(TEXT_SCHEMA).text(path)
+    raw = spark.read.schema(TEXT_SCHEMA).text(path, lineSep="\n")
     lines = raw.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     return parse_rank_lines(lines)
 
@@ -127,7 +127,7 @@ def write_graph_stats(stats: DataFrame, path: str) -> DataFrame:
 
 def read_graph_stats(spark: SparkSession, path: str) -> DataFrame:
     """Read a statistics folder back into one typed row."""
-    raw = spark.read.schema(TEXT_SCHEMA).text(path)
+    raw = spark.read.schema(TEXT_SCHEMA).text(path, lineSep="\n")
     kv = raw.select(
         F.split("value", "\t", 2).alias("kv")
     ).select(F.get("kv", 0).alias("label"), F.get("kv", 1).alias("value"))

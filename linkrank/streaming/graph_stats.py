@@ -20,7 +20,7 @@ def stream_graph_stats(spark: SparkSession, source: str, sink: str, checkpoint:
     lines = (
         spark.readStream.schema(TEXT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .text(source)
+        .text(source, lineSep="\n")
         .select(F.col("value").alias("line"))
     )
     degrees = parse_adjacency(lines).groupBy("id").agg(

@@ -170,7 +170,11 @@ def maintain_link_table(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            L.quarantine_events(batch).write.mode("overwrite").parquet(paths.quarantine(batch_id))
+            invalid = L.quarantine_events(batch)
+            if batch_id and _exists(spark, f"{paths.root}/quarantine"):  # redelivered events are there already
+                kept = spark.read.parquet(f"{paths.root}/quarantine").where(F.col("batch") < batch_id)
+                invalid = invalid.join(kept.select("event_id"), "event_id", "left_anti").select(*invalid.columns)
+            invalid.write.mode("overwrite").parquet(paths.quarantine(batch_id))
             latest = L.latest_per_link(L.valid_events(batch))
             before = previous(batch_id, paths.version)
             after = merge_latest(before, latest)
@@ -213,14 +217,16 @@ def _refresh_ranks(
         l1_tol=fixed_point_l1_tolerance(R.DEFAULT_DAMPING, rel_error),
         save_every=0,
     )
-    run.ranks().write.mode("overwrite").parquet(paths.ranks(batch_id))
+    R.require_converged(run).ranks().write.mode("overwrite").parquet(paths.ranks(batch_id))
 
 
 def newest(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest version written under ``folder`` (versions are ``v=<batch>`` subfolders)."""
-    table = spark.read.parquet(folder)
-    top = table.agg(F.max("v")).first()[0]
-    return table.where(F.col("v") == top).drop("v")
+    """The newest complete version under ``folder`` (``v=<batch>`` subfolders), also when it has no rows."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [status.getPath().getName() for status in files.listStatus(path)]
+    complete = [name for name in versions if name.startswith("v=") and _exists(spark, f"{folder}/{name}/_SUCCESS")]
+    return spark.read.parquet(f"{folder}/{max(complete)}")
 
 
 def current_links_from_table(spark: SparkSession, paths: LinkTablePaths) -> DataFrame:

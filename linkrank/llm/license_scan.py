@@ -47,7 +47,7 @@ def align(template: list[int], text: list[int], band: int = BAND) -> tuple[int,
     """Most template words matched in order inside the text, and the span of text words they cover.
 
     ``text`` begins ``band`` words before the template's expected start.  Word i of the template
-    may match word i to i + 2 * band of the text.  Of equal matches the shortest span wins.
+    may match word i to i + 2 * band of the text.  Of equal matches the shortest span wins, then the first.
     """
     width = 2 * band + 1
     best = [(0, 0, 0)] * (width + 1)  # matched, minus the length of the span, its end
@@ -63,7 +63,7 @@ def align(template: list[int], text: list[int], band: int = BAND) -> tuple[int,
                 value = max(value, (matched + 1, length - (j + 1 - end) if matched else -1, j + 1))
             row.append(value)
         best = [*row, (0, 0, 0)]
-    matched, length, end = max(best)
+    matched, length, end = max(best, key=lambda found: (found[0], found[1], -found[2]))
     return matched, end + length, end
 
 
@@ -104,8 +104,9 @@ def find_licenses(
                         if done.get((text, name), -1) > at:
                             continue
                         template, begin = words_of[name], at - place - BAND
-                        part = words.hashes[max(begin, low) : min(begin + len(template) + 2 * BAND, high)].tolist()
-                        matched, start, end = align(template, [-1] * (low - begin) + part)
+                        free = max(begin, low, done.get((text, name), 0))
+                        part = words.hashes[free : min(begin + len(template) + 2 * BAND, high)].tolist()
+                        matched, start, end = align(template, [-1] * (free - begin) + part)
                         if matched >= coverage * len(template):
                             a, b = begin + start, begin + end
                             done[text, name] = b

@@ -8,8 +8,8 @@ successor are sorted directly, scans over the first bytes place the rest.  Neigh
 with a common prefix of 100 bytes are repeats.
 
 A null text is empty, and a null doc_id comes before all others.  Rows that share a doc_id
-count as one place, so they do not remove each other's text.  All different blocks of one
-hash meet in one task; equal blocks never do.
+count as one place, so they do not remove each other's text.  All blocks of one hash
+meet in one task.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.corpus import materialise, read_table
+from linkrank.llm.corpus import broadcast_if_small, materialise, read_table
 from linkrank.llm.words import mix, text_groups
 
 LENGTH = 100
@@ -145,7 +145,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = sorted((row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)))), key=lambda row: row[:2])
+    # Repeated rows of a document bring the same places; one of each counts.
+    found = {row[:3]: row[3] for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))}
+    rows = sorted((key, start, block) for (_, key, start), block in found.items())
     if not rows:
         return
     # A zero ends each block; zero bytes inside texts read as 255, which UTF-8 never uses.
@@ -183,7 +185,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Return doc_id, n_bytes, n_removed, n_spans and kept_sha256 for every row of (doc_id, text)."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"))
     blocks = texts.select("id", "text").mapInArrow(_blocks, "print long, digest long, id long, start long, stop long, again boolean")
-    blocks = materialise(blocks, "blocks")
+    same = Window.partitionBy("print")
+    blocks = blocks.withColumn("met", F.col("again") | (F.count("*").over(same) > 1)).where("met").drop("met")
+    blocks = materialise(blocks, "shared-blocks")
     place = F.struct("id", "start", "stop")
     firsts = blocks.groupBy("print", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("again").alias("again"))
     firsts = materialise(firsts, "first-blocks")
@@ -191,8 +195,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     copies = copies.where(place != F.col("first")).select("id", "start", "stop")
     differ = firsts.groupBy("print").agg((F.max("again") | (F.min("digest") != F.max("digest"))).alias("differ"))
     spans = firsts.join(differ.where("differ"), "print").select("first.id", F.struct("print", "first.start", "first.stop").alias("span"))
-    spans = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
-    cut = texts.dropDuplicates(["id"]).join(spans, "id").select("id", "text", "spans").mapInArrow(_cut_out, "print long, id long, start long, block binary")
+    spans = materialise(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "block-places")
+    places = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
+    cut = texts.join(broadcast_if_small(spans, places), "id").select("id", "text", "spans").mapInArrow(_cut_out, "print long, id long, start long, block binary")
     sorted_blocks = cut.repartition("print").mapInArrow(_sort_suffixes, "id long, start long, stop long")
     gone = copies.union(sorted_blocks).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     whole = texts.join(gone, "id", "left").select("doc_id", "text", "spans")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.corpus import materialise
+from linkrank.llm.corpus import broadcast_if_small, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,17 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select("a", "b").where("a <> b")
     links = materialise(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    state = (links.count(), None)
+    while state[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(broadcast_if_small(least, 2 * state[0]), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # Now every row leads from a larger to a smaller node.
+        large = materialise(large, "larger-neighbours")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        joined = large.join(least, "a")
+        joined = large.join(broadcast_if_small(least, 2 * state[0]), "a")
         small = joined.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
         links = materialise(small.select("col.*").where("a <> b").distinct(), "links")
-        new = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        new = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if new == state:
             break
         state = new

@@ -77,26 +77,17 @@ HOST_RANK_SQL = (
 )
 
 
-def latest_meta(pages: DataFrame) -> DataFrame:
-    """Per page id, the newest fetch with host and language normalised.
+def latest_meta(pages: DataFrame, columns: tuple[str, ...] = ("host", "lang", "fetched_at", "http_status")) -> DataFrame:
+    """Per page id, the given columns of the newest fetch, with host and language normalised.
 
     ``max_by`` over the fetch time aggregates partially on the map side, so a
     page fetched many times (or a host holding many pages) costs one row per
-    map task before the shuffle.
+    map task before the shuffle.  Only the given columns are read and moved.
     """
-    newest = F.max_by(F.struct("host", "lang", "fetched_at", "http_status", "title"), F.col("fetched_at"))
-    return (
-        pages.groupBy("id")
-        .agg(newest.alias("m"))
-        .select(
-            "id",
-            normalize_host(F.col("m.host")).alias("host"),
-            normalize_lang(F.col("m.lang")).alias("lang"),
-            F.col("m.fetched_at").alias("fetched_at"),
-            F.col("m.http_status").alias("http_status"),
-            F.col("m.title").alias("title"),
-        )
-    )
+    newest = F.max_by(F.struct(*columns), F.col("fetched_at"))
+    normal = {"host": normalize_host, "lang": normalize_lang}
+    values = [normal.get(name, lambda column: column)(F.col(f"m.{name}")).alias(name) for name in columns]
+    return pages.groupBy("id").agg(newest.alias("m")).select("id", *values)
 
 
 def _meta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +95,9 @@ def _meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_page_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _meta(spark, tables_dir)
+    """The newest fetch of every page, its title included."""
+    pages = load_table(spark, tables_dir, "page_nodes")
+    return latest_meta(pages, ("host", "lang", "fetched_at", "http_status", "title"))
 
 
 def attach_meta(ranks: DataFrame, meta: DataFrame) -> DataFrame:

@@ -19,16 +19,24 @@ from linkrank.llm.ngram_join import link_documents
 from linkrank.llm.toxicity import score_toxicity
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not among ``ids``; a null id equals a null id."""
-    ids = ids.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["gone_id"]), "left_anti")
+def _with_keys(docs: DataFrame, stage: str) -> DataFrame:
+    """``docs`` written with a number for every row in ``row_key``, as ids may be missing or repeated.
+
+    The numbers are stored, so a task that runs again finds the same ones.
+    """
+    return materialise(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{stage}-rows")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """The texts of ``rows`` with the row's key for an id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels table, does not reject."""
-    scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.where("predicted = 1"))
+    rows = _with_keys(docs, "toxicity")
+    scores = score_toxicity(rows, read_table(spark, sf_dir, "labels"), key="row_key")
+    return rows.join(scores.where("predicted = 1").select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-identical documents."""
-    groups = link_documents(docs)
-    return _without(docs, groups.where("component_id <> doc_id"))
+    """One document of every group of near-identical ones: that with the smallest id, a missing id last."""
+    rows = _with_keys(docs, "near-copies")
+    groups = link_documents(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    return _without(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _with_keys(docs, "benchmark")
+    found = find_benchmark_items(_by_key(rows), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -156,9 +156,11 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str | None = None) -> DataFrame:
     """Return doc_id, held_out, score and predicted for every row of (doc_id, text).
 
+    ``key`` names a whole-number column of ``docs`` to return too, which tells rows with the same id apart.
+
     ``labels`` has doc_id and toxic (0 or 1).  Rows that :func:`held_out` names, and
     rows without a label, are never learned from.
     """
@@ -203,10 +205,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for text in batch.column(1):
                 z = bias + sum(map(weights.__getitem__, sorted(finder.words(text.as_py() or ""))))
                 scores.append(1 / (1 + math.exp(-z)) if z > -700 else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            columns = [batch.column(0), pa.array(scores, pa.float64()), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", *keys])
 
-    scored = texts.mapInArrow(score, "doc_id long, score double")
+    keys = [key] if key else []
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[F.col(name).cast("long") for name in keys])
+    scored = rows.mapInArrow(score, ", ".join(["doc_id long", "score double", *[f"{name} long" for name in keys]]))
     return scored.select(
+        *keys,
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         "score",

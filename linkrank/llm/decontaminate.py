@@ -3,10 +3,13 @@
 Texts become templates: numbers, names and units turn into typed placeholders.  Every
 window of a benchmark item's template is hashed and joined to the windows of the
 documents.  Along each alignment of an item and a document, an original value must
-always correspond to the same new value, and the other way round.  This keeps reworded
-questions and drops texts that only share a pattern.
+always correspond to the same new value, and the other way round.  Windows without a
+changed value always count.  This keeps reworded questions and drops texts that only share a pattern.
 
-Defined results: null and empty texts, and items shorter than a window, match nothing.
+A window of many placeholders says little.  It counts if its values are equal, or if the
+pattern goes on for some more words.  An item shorter than a window is one window.
+
+Defined results: null and empty texts match nothing.
 Repeated items are reported under each of their ids; repeated documents once per doc_id.
 """
 
@@ -20,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.corpus import materialise, read_table
-from linkrank.llm.words import Words, mix, text_groups, windows
+from linkrank.llm.words import Words, mix, text_groups
 
 WINDOW_WORDS = 8
 #: Share of an item's words that must appear in a document.
 LEAST_COVERAGE = 0.4
-#: Windows that hold more placeholders than this say too little.
+#: A window needs one more word for each placeholder over this number, unless its values are equal.
 MOST_SLOTS = 4
+#: Other words that a pattern must hold, one less if it is longer than a window.  Shorter items and lists
+#: of numbers match by equal values only.
+LEAST_PLAIN = 4
 #: Benchmark windows searched for in one pass; a larger benchmark takes several passes.
 PASS_WINDOWS = 2_000_000
 
@@ -69,42 +75,72 @@ class Templates:
         opening = (before == 10) | np.isin(before, (33, 46, 63)) | (before == 32) & np.isin(earlier, (10, 33, 46, 58, 63))
         opening[self.bounds[:-1][self.bounds[:-1] < len(starts)]] = True
         name = capital & ~opening
-        self.slots = number | unit | name
+        self.slots, self.names = number | unit | name, name & ~number & ~unit
         self.hashes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], self.values)
 
 
-def _find_windows(wanted, size: int):
+def _runs(hashes: np.ndarray, at: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+    """Hash of the ``length`` words from each place of ``at`` on."""
+    total = np.full(len(at), length + seed, np.uint64)
+    for k in range(length):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k]
+    return mix(total)
+
+
+def _candidates(t: Templates, size: int, short: list[int] | None) -> Iterator[tuple[np.ndarray, np.ndarray, int, bool]]:
+    """Yield places, hashes, length and whether placeholders are hashed, for all windows of a group of texts.
+
+    ``short`` has the lengths of short items to look for; None takes the texts for items.
+    """
+    words = np.repeat(np.diff(t.bounds), np.diff(t.bounds))
+    left = np.repeat(t.bounds[1:], np.diff(t.bounds)) - np.arange(len(t.hashes))
+    before = np.concatenate(([0], np.cumsum(t.slots)))
+    for length in [*(range(1, size) if short is None else short), size]:
+        whole = short is None and length < size
+        at = np.flatnonzero((left == length) & (words == length) if whole else left >= length)
+        yield at, _runs(t.values, at, length, seed=1 << 32), length, False
+        slots = before[at + length] - before[at]
+        plain = at[(length - slots >= LEAST_PLAIN) & (slots <= MOST_SLOTS)]
+        yield plain, _runs(t.hashes, plain, length), length, True
+    for extra in range(1, size - MOST_SLOTS + 1):
+        longer = size + extra
+        own = at[(slots == MOST_SLOTS + extra) & (left[at] >= longer)]
+        own = own[longer - before[own + longer] + before[own] >= LEAST_PLAIN - 1]
+        yield own, _runs(t.hashes, own, longer), longer, True
+
+
+def _find_windows(wanted, size: int, short: list[int] | None = None):
     """Windows of (id, text) rows: all, or those whose hash is in the broadcast sorted array."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_groups(batch.column(1)):
                 t = Templates(data, offsets)
-                runs = windows(t.hashes, size)
-                if not len(runs):
-                    continue
-                text = np.searchsorted(t.bounds, np.arange(len(runs)), "right") - 1
-                slots = np.convolve(t.slots, np.ones(size, np.int64))[size - 1 : size - 1 + len(runs)]
-                good = (np.arange(len(runs)) + size <= t.bounds[text + 1]) & (slots <= MOST_SLOTS)
-                if wanted is not None:
-                    among = wanted.value
-                    good &= among[np.minimum(np.searchsorted(among, runs), len(among) - 1)] == runs
-                at = np.flatnonzero(good)
-                values = [t.values[i : i + size][t.slots[i : i + size]].view(np.int64) for i in at]
-                n_words = np.diff(t.bounds)[text[at]]
-                columns = [
-                    batch.column(0).take(pa.array(first + text[at])),
-                    pa.array(runs[at].view(np.int64)),
-                    pa.array(at - t.bounds[text[at]], pa.int64()),
-                    pa.array(values, pa.list_(pa.int64())),
-                    pa.array(n_words, pa.int64()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "window", "at", "slots", "n_words"])
+                # The last bit of a value tells names from numbers and units.
+                marked = (t.values & ~np.uint64(1) | t.names).view(np.int64)
+                for at, runs, length, pattern in _candidates(t, size, short):
+                    if wanted is not None:
+                        among = wanted.value
+                        good = among[np.minimum(np.searchsorted(among, runs), len(among) - 1)] == runs
+                        at, runs = at[good], runs[good]
+                    if not len(at):
+                        continue
+                    text = np.searchsorted(t.bounds, at, "right") - 1
+                    values = [marked[i : i + length][t.slots[i : i + length]] if pattern else marked[:0] for i in at]
+                    columns = [
+                        batch.column(0).take(pa.array(first + text)),
+                        pa.array(runs.view(np.int64)),
+                        pa.array(at - t.bounds[text], pa.int64()),
+                        pa.array(np.full(len(at), length), pa.int64()),
+                        pa.array(values, pa.list_(pa.int64())),
+                        pa.array(np.diff(t.bounds)[text], pa.int64()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "window", "at", "length", "slots", "n_words"])
 
     return run
 
 
-_WINDOWS = "id long, window long, at long, slots array<long>, n_words long"
+_WINDOWS = "id long, window long, at long, length long, slots array<long>, n_words long"
 
 
 def find_benchmark_items(
@@ -120,28 +156,33 @@ def find_benchmark_items(
     items = materialise(items.mapInArrow(_find_windows(None, size), _WINDOWS), "benchmark-windows")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     passes = -(-items.count() // PASS_WINDOWS)
+    short = sorted(row.n_words for row in items.where(F.col("n_words") < size).select("n_words").distinct().collect())
     found = spark.createDataFrame([], _WINDOWS)
     for number in range(passes):
         part = items.select("window").distinct().where(F.pmod("window", F.lit(passes)) == number)
         wanted = np.sort(np.array([row.window for row in part.collect()], np.int64).view(np.uint64))
         if len(wanted):
             shared = spark.sparkContext.broadcast(wanted)
-            found = found.union(texts.mapInArrow(_find_windows(shared, size), _WINDOWS))
+            found = found.union(texts.mapInArrow(_find_windows(shared, size, short), _WINDOWS))
     found = found.withColumnRenamed("slots", "new_slots").select("id", "window", F.col("at").alias("doc_at"), "new_slots")
-    known = items.select(F.col("id").alias("item_id"), "window", "at", "slots", "n_words")
+    known = items.select(F.col("id").alias("item_id"), "window", "at", "length", "slots", "n_words")
     both = found.join(known, "window").select(
-        F.col("id").alias("doc_id"), "item_id", "n_words", "at", (F.col("doc_at") - F.col("at")).alias("shift"),
+        F.col("id").alias("doc_id"), "item_id", "n_words", "at", "length", (F.col("doc_at") - F.col("at")).alias("shift"),
         F.arrays_zip(F.col("slots").alias("old"), F.col("new_slots").alias("new")).alias("values"),
     )
-    # An alignment has at most one row for each window of the item.
+    place = F.struct("at", "length", F.exists("values", lambda v: v["old"] != v["new"]).alias("changed"))
+    # An alignment has at most two rows for each window of the item.
     lined_up = both.groupBy("doc_id", "item_id", "n_words", "shift").agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+        F.collect_set(place).alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
     )
-    count = lambda name: F.size(F.array_distinct(F.transform("values", lambda v: v[name])))
-    lined_up = lined_up.where((count("old") == F.size("values")) & (count("new") == F.size("values")))
-    covered = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + size - 1))))
     changed = F.size(F.filter("values", lambda v: v["old"] != v["new"]))
+    count = lambda name: F.size(F.array_distinct(F.transform("values", lambda v: v[name])))
+    consistent = (count("old") == F.size("values")) & (count("new") == F.size("values"))
+    counted = F.filter("places", lambda p: F.col("consistent") | ~p["changed"])
+    covered = F.array_distinct(F.flatten(F.transform(counted, lambda p: F.sequence(p["at"], p["at"] + p["length"] - 1))))
+    lined_up = lined_up.withColumn("consistent", consistent)
     lined_up = lined_up.select("doc_id", "item_id", "n_words", covered.alias("covered"), changed.alias("changed"), F.greatest("shift", F.lit(0)).alias("shift"))
+    lined_up = lined_up.where(F.size("covered") > 0)
     # Words may be missing or added inside a copy, so its parts can lie on several alignments.
     whole = lined_up.groupBy("doc_id", "item_id", "n_words").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("words"),

@@ -156,6 +156,16 @@ def test_reworded_questions_are_found(spark, nothing):
     assert decontaminate.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_number_heavy_questions_are_found(spark):
+    items = ["12 km in 3 hours and 8 km in 2 hours", "What is the capital of France?", "3 5 7 9 11 13 15 17 19", "Add 2 and 3"]
+    texts = [f"We read: {item} Then we went on." for item in items]
+    texts += ["We ran 15 km in 4 hours and 9 km in 1 hours today", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "add 4 and 5", "The capital of France"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_benchmark_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed_slots > 0) for r in found) == [(0, 0, False), (1, 1, False), (2, 2, False), (3, 3, False), (4, 0, True)]
+
+
 def test_licences_are_found_with_their_place(spark, nothing):
     text = "Été. Released under the  MIT License. Released under the MIT License."
     docs = spark.createDataFrame([(1, text, "s", 0.5), (2, None, "s", 0.5), (3, "Released under pressure", "s", 0.5)], SCHEMA)

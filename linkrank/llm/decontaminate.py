@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.  Every
 window of a benchmark item's template is hashed and joined to the windows of the
-documents.  Along each alignment of an item and a document, an original value must
-always correspond to the same new value, and the other way round.  Windows without a
-changed value always count.  This keeps reworded questions and drops texts that only share a pattern.
+documents.  Numbers and units may change freely, as equal ones can have different roles.
+Along an alignment of an item and a document, a name must be replaced by the same new
+name each time, unless most values are unchanged.  Windows without a changed value always
+count.  This keeps reworded questions and drops texts that only share a pattern.
 
 A window of many placeholders says little.  It counts if its values are equal, or if the
 pattern goes on for some more words.  An item shorter than a window is one window.
@@ -33,6 +34,8 @@ MOST_SLOTS = 4
 #: Other words that a pattern must hold, one less if it is longer than a window.  Shorter items and lists
 #: of numbers match by equal values only.
 LEAST_PLAIN = 4
+#: Share of an alignment's old names that must have one new name.
+LEAST_CONSISTENT_PERCENT = 75
 #: Benchmark windows searched for in one pass; a larger benchmark takes several passes.
 PASS_WINDOWS = 2_000_000
 
@@ -176,8 +179,9 @@ def find_benchmark_items(
         F.collect_set(place).alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
     )
     changed = F.size(F.filter("values", lambda v: v["old"] != v["new"]))
-    count = lambda name: F.size(F.array_distinct(F.transform("values", lambda v: v[name])))
-    consistent = (count("old") == F.size("values")) & (count("new") == F.size("values"))
+    names = F.filter("values", lambda v: v["old"].bitwiseAND(F.lit(1)) == 1)
+    old_names = F.size(F.array_distinct(F.transform(names, lambda v: v["old"])))
+    consistent = (old_names * 100 >= LEAST_CONSISTENT_PERCENT * F.size(names)) | (2 * changed <= F.size("values"))
     counted = F.filter("places", lambda p: F.col("consistent") | ~p["changed"])
     covered = F.array_distinct(F.flatten(F.transform(counted, lambda p: F.sequence(p["at"], p["at"] + p["length"] - 1))))
     lined_up = lined_up.withColumn("consistent", consistent)

@@ -156,6 +156,19 @@ def test_reworded_questions_are_found(spark, nothing):
     assert decontaminate.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_equal_values_may_have_different_roles(spark):
+    items = [
+        "A boy buys 2 apples for 2 dollars and wants to know how much each of them costs",
+        "A girl adds 3 and 5 on her slate and wonders what number she gets from that",
+        "Today the farmer Smith sold corn to a man and then Smith went home with his dog while it rained on Smith",
+    ]
+    texts = [items[0].replace("2 apples for 2", "3 apples for 5"), items[1].replace("3 and 5", "4 and 4"), items[2].replace("then Smith", "then Jones")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_benchmark_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_short_and_number_heavy_questions_are_found(spark):
     items = ["12 km in 3 hours and 8 km in 2 hours", "What is the capital of France?", "3 5 7 9 11 13 15 17 19", "Add 2 and 3"]
     texts = [f"We read: {item} Then we went on." for item in items]

@@ -7,9 +7,10 @@ are laid side by side and suffix-sorted in two stages.  Suffixes smaller than th
 successor are sorted directly, scans over the first bytes place the rest.  Neighbours
 with a common prefix of 100 bytes are repeats.
 
-A null text is empty, and a null doc_id comes before all others.  Rows that share a doc_id
-count as one place, so they do not remove each other's text.  All blocks of one hash
-meet in one task.
+A null text is empty, and a null doc_id comes before all others.  Rows with the same doc_id
+and text count as one place, so they do not remove each other's text; other texts under that
+id are places of their own.  All blocks of one hash meet in one task, which sorts the blocks of
+a few hashes at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from linkrank.llm.words import mix, text_groups
 
 LENGTH = 100
 GRAM = 16
+#: Blocks of whole hashes are sorted together up to about this many bytes.
+SORTED_BYTES = 4_000_000
 
 _NO_ID = -(2**63)
 
@@ -123,33 +126,50 @@ def repeated_starts(data: np.ndarray) -> np.ndarray:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_pylist()
-        for first, data, offsets in text_groups(batch.column(1)):
+        ids, owns = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for first, data, offsets in text_groups(batch.column(2)):
             for t, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
                 own = data[a:b]
                 prints, starts, lasts, again = blocks_of(own)
                 if len(prints):
                     raw = own.tobytes()
                     texts = [int.from_bytes(hashlib.blake2b(raw[i : j + LENGTH], digest_size=8).digest(), "big", signed=True) for i, j in zip(starts.tolist(), lasts.tolist())]
-                    columns = [pa.array(prints.view(np.int64)), pa.array(texts, pa.int64()), pa.array([ids[first + t]] * len(prints), pa.int64()), pa.array(starts), pa.array(lasts + LENGTH), pa.array(again)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["print", "digest", "id", "start", "stop", "again"])
+                    columns = [pa.array(prints.view(np.int64)), pa.array(texts, pa.int64()), *[pa.array([keys[first + t]] * len(prints), pa.int64()) for keys in (ids, owns)], pa.array(starts), pa.array(lasts + LENGTH), pa.array(again)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["print", "digest", "id", "own", "start", "stop", "again"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ("print", "id", "own", "start", "block")
+    schema = pa.schema([(name, pa.binary() if name == "block" else pa.int64()) for name in names])
     for batch in batches:
         rows = []
-        for key, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
+        for key, own, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
             data = (text or "").encode()
-            rows += [(span["print"], key, span["start"], data[span["start"] : span["stop"]]) for span in spans]
-        yield pa.RecordBatch.from_pylist([dict(zip(("print", "id", "start", "block"), row)) for row in rows], pa.schema([("print", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("block", pa.binary())]))
+            rows += [(span["print"], key, own, span["start"], data[span["start"] : span["stop"]]) for span in spans]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
 
 
 def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats among blocks that come sorted by their hash; equal strings have the same one."""
     # Repeated rows of a document bring the same places; one of each counts.
-    found = {row[:3]: row[3] for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))}
-    rows = sorted((key, start, block) for (_, key, start), block in found.items())
-    if not rows:
-        return
+    found: dict[tuple[int, ...], bytes] = {}
+    held, last = 0, None
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row[0] != last and held > SORTED_BYTES:
+                yield _repeats(found)
+                found, held = {}, 0
+            last = row[0]
+            if row[:4] not in found:
+                found[row[:4]] = row[4]
+                held += len(row[4])
+    if found:
+        yield _repeats(found)
+
+
+def _repeats(found: dict[tuple[int, ...], bytes]) -> pa.RecordBatch:
+    """Spans of the blocks, given by (hash, id, text digest, start), that stand in an earlier place too."""
+    rows = sorted(((key, own), start, block) for (_, key, own, start), block in found.items())
     # A zero ends each block; zero bytes inside texts read as 255, which UTF-8 never uses.
     data = np.frombuffer(b"".join(block.replace(b"\0", b"\xff") + b"\0" for _, _, block in rows), np.uint8)
     begins = np.cumsum([0, *[len(block) + 1 for _, _, block in rows]])
@@ -158,8 +178,8 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     start = np.array([start for _, start, _ in rows])[row] + found - begins[row]
     heads = np.flatnonzero(np.concatenate(([True], (np.diff(found) != 1) | (np.diff(row) != 0)))) if len(found) else found
     tails = np.concatenate((heads[1:], [len(found)])) - 1 if len(found) else found
-    ids = pa.array([rows[r][0] for r in row[heads].tolist()], pa.int64())
-    yield pa.RecordBatch.from_arrays([ids, pa.array(start[heads]), pa.array(start[tails] + LENGTH)], names=["id", "start", "stop"])
+    keys = [pa.array([rows[r][0][k] for r in row[heads].tolist()], pa.int64()) for k in (0, 1)]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(start[heads]), pa.array(start[tails] + LENGTH)], names=["id", "own", "start", "stop"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,23 +204,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Return doc_id, n_bytes, n_removed, n_spans and kept_sha256 for every row of (doc_id, text)."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"))
-    blocks = texts.select("id", "text").mapInArrow(_blocks, "print long, digest long, id long, start long, stop long, again boolean")
+    texts = texts.withColumn("own", F.xxhash64(F.coalesce("text", F.lit(""))))
+    blocks = texts.select("id", "own", "text").mapInArrow(_blocks, "print long, digest long, id long, own long, start long, stop long, again boolean")
     same = Window.partitionBy("print")
     blocks = blocks.withColumn("met", F.col("again") | (F.count("*").over(same) > 1)).where("met").drop("met")
     blocks = materialise(blocks, "shared-blocks")
-    place = F.struct("id", "start", "stop")
+    place = F.struct("id", "own", "start", "stop")
     firsts = blocks.groupBy("print", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("again").alias("again"))
     firsts = materialise(firsts, "first-blocks")
     copies = blocks.join(firsts.where("n > 1").select("print", "digest", "first"), ["print", "digest"])
-    copies = copies.where(place != F.col("first")).select("id", "start", "stop")
+    copies = copies.where(place != F.col("first")).select("id", "own", "start", "stop")
     differ = firsts.groupBy("print").agg((F.max("again") | (F.min("digest") != F.max("digest"))).alias("differ"))
-    spans = firsts.join(differ.where("differ"), "print").select("first.id", F.struct("print", "first.start", "first.stop").alias("span"))
-    spans = materialise(spans.groupBy("id").agg(F.collect_list("span").alias("spans")), "block-places")
+    spans = firsts.join(differ.where("differ"), "print").select("first.id", "first.own", F.struct("print", "first.start", "first.stop").alias("span"))
+    spans = materialise(spans.groupBy("id", "own").agg(F.collect_list("span").alias("spans")), "block-places")
     places = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
-    cut = texts.join(broadcast_if_small(spans, places), "id").select("id", "text", "spans").mapInArrow(_cut_out, "print long, id long, start long, block binary")
-    sorted_blocks = cut.repartition("print").mapInArrow(_sort_suffixes, "id long, start long, stop long")
-    gone = copies.union(sorted_blocks).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    whole = texts.join(gone, "id", "left").select("doc_id", "text", "spans")
+    cut = texts.join(broadcast_if_small(spans, places), ["id", "own"]).select("id", "own", "text", "spans").mapInArrow(_cut_out, "print long, id long, own long, start long, block binary")
+    by_hash = cut.repartition("print").sortWithinPartitions("print")
+    gone = copies.union(by_hash.mapInArrow(_sort_suffixes, "id long, own long, start long, stop long")).groupBy("id", "own").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    whole = texts.join(gone, ["id", "own"], "left").select("doc_id", "text", "spans")
     return whole.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

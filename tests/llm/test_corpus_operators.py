@@ -221,3 +221,15 @@ def test_removed_bytes_equal_brute_force(spark, nothing):
     docs = spark.createDataFrame([(i, text, "s", 0.5) for i, text in enumerate(texts)], SCHEMA).repartition(3)
     assert sorted(map(tuple, repeated_bytes.remove_repeated_bytes(docs).collect())) == want
     assert repeated_bytes.remove_repeated_bytes(nothing).count() == 0
+
+
+def test_bytes_are_only_removed_where_they_repeat(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", 1000)
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common = letters(150)
+    rows = [(1, common), (None, common + letters(200)), (None, letters(400)), (7, letters(60) + common), (7, letters(300)), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeated_bytes.remove_repeated_bytes(docs).collect()
+    # The row without an id comes first, so the others lose the passage.
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [(0, 350, 0), (0, 400, 0), (1, 150, 150), (7, 0, 0), (7, 210, 150), (7, 300, 0)]

@@ -104,7 +104,7 @@ def test_removed_lines_equal_brute_force(docs, nothing):
         for line in (rows[i] or "").split("\n"):
             words = re.sub(r"[\t\r]", " ", line).lower().split(" ")
             words = [w for w in words if w]
-            own = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            own = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
             if not any(100 * len(own & other) >= 75 * len(own | other) for other in seen if own):
                 kept.append(line)
             seen.append(own)

@@ -4,7 +4,7 @@ Each template is cut into runs of three words; winnowing keeps the smallest hash
 every few neighbours.  An inverted index leads from these fingerprints to templates.
 Where a document holds one, its words are aligned with the template's in a band around
 the fingerprint's diagonal.  The result tells how much of the template was matched
-and where it stands.
+and where it stands.  A long passage of a notice is reported too, with its smaller share.
 
 Defined results: null and empty texts match nothing.  A licence that stands in a document
 several times is reported each time.  Repeated rows are reported alike.
@@ -28,6 +28,8 @@ WINNOW_GRAMS = 4
 #: Words by which document and template may be out of step.
 BAND = 12
 LEAST_COVERAGE = 0.8
+#: Matched words from which on a passage of a longer template is reported; different notices share up to 22.
+PART_WORDS = 25
 
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -67,6 +69,30 @@ def align(template: list[int], text: list[int], band: int = BAND) -> tuple[int,
     return matched, end + length, end
 
 
+def align_part(template: list[int], text: list[int], band: int = BAND) -> tuple[int, int, int]:
+    """Matched words and span of the passage that template and text share most closely, placed as in :func:`align`.
+
+    A matched word counts for the passage, a word left out on either side against it.
+    """
+    width = 2 * band + 1
+    none = (0, 0, 0, 0)  # score, matched, start, end
+    best, top = [none] * (width + 1), none
+    for i, word in enumerate(template):
+        row, left = [], none
+        for k in range(width):
+            j = i + k
+            value = max(best[k + 1], left)
+            value = (value[0] - 1, *value[1:]) if value[0] > 1 else none
+            if j < len(text) and text[j] == word:
+                score, matched, start, _ = best[k]
+                value = max(value, (score + 1, matched + 1, start if score else j, j + 1))
+                top = max(top, value, key=lambda found: found[0])
+            row.append(value)
+            left = value
+        best = [*row, none]
+    return top[1:]
+
+
 def find_licenses(
     docs: DataFrame, templates: Mapping[str, str] = LICENSE_TEMPLATES, coverage: float = LEAST_COVERAGE
 ) -> DataFrame:
@@ -107,7 +133,10 @@ def find_licenses(
                         free = max(begin, low, done.get((text, name), 0))
                         part = words.hashes[free : min(begin + len(template) + 2 * BAND, high)].tolist()
                         matched, start, end = align(template, [-1] * (free - begin) + part)
-                        if matched >= coverage * len(template):
+                        whole = matched >= coverage * len(template)
+                        if not whole and matched >= PART_WORDS:
+                            matched, start, end = align_part(template, [-1] * (free - begin) + part)
+                        if whole or matched >= PART_WORDS:
                             a, b = begin + start, begin + end
                             done[text, name] = b
                             shift = offsets[text]

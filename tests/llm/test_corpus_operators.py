@@ -190,6 +190,16 @@ def test_licences_are_found_with_their_place(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+def test_whole_notices_and_their_parts_are_told_apart(spark):
+    whole = " ".join(license_scan.LICENSE_TEMPLATES["MIT"].split())
+    part = whole[: whole.index(" THE SOFTWARE IS PROVIDED")]
+    prose = " and so the people of the town went to the river in the morning" * 12
+    docs = spark.createDataFrame([(1, f"Hello. {whole}{prose}"), (2, f"Hello. {part}{prose}"), (3, prose)], "doc_id long, text string")
+    one, two = license_scan.find_licenses(docs).orderBy("doc_id").collect()
+    assert (one.license, one.coverage, one.start, one.end) == ("MIT", 1.0, 7, 6 + len(whole))
+    assert (two.license, two.start, two.end) == ("MIT", 7, 6 + len(part)) and 0.5 < two.coverage < 0.7
+
+
 def test_preference_pairs_share_one_prompt(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (2, 0, None, None)], schema)

@@ -9,7 +9,10 @@ there.  Only a local session without the setting gets a fresh private folder.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +77,44 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/linkrank-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+_settings_lock = threading.Lock()
+#: Per session and setting: how many blocks hold it now, and its value before the first of them.
+_held: dict[tuple[int, str], tuple[int, str | None]] = {}
+
+
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session's setting this value for a block.
+
+    Blocks of several threads may overlap; the last one to end restores what was set before
+    the first.  All blocks of one setting must ask for the same value.
+    """
+    place = (id(spark), key)
+    with _settings_lock:
+        users, before = _held.get(place, (0, None))
+        if not users:
+            before = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+        _held[place] = (users + 1, before)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            users, before = _held.pop(place)
+            if users > 1:
+                _held[place] = (users - 1, before)
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Number of partitions used for data that is hash partitioned by node id."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

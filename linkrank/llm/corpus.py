@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Content of a small file, on any file system that Spark can read."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).first().content)
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to the shared scratch folder and return the written table.
 

@@ -9,152 +9,78 @@ without such targets sends nothing; its rank is not redistributed.  The run
 stops after the first step in which no rank moves by more than the tolerance,
 or at the step limit.
 
-Execution plan of one step (one shuffle, nothing collected):
-
-1. the link table ``src, dst, n`` is hash partitioned by ``src`` and cached
-   once per run; the state ``id, rank, prev_rank, out_links`` is hash
-   partitioned by ``id`` into the same number of partitions and cut from its
-   lineage with a reliable ``checkpoint()``, which keeps that partitioning.
-   Their join therefore needs no exchange on either side, and a shuffled hash
-   join builds on the state so the cached links are never re-sorted;
-2. each link emits ``rank * n / out_links`` for its target; the shares and
-   one zero row per node meet in a single hash aggregation keyed by node id,
-   partially summed on the map side, whose output is again hash partitioned
-   by ``id`` for the next step.
-
-Sources with more links than one task should carry (``hot_links``) are kept
-apart: their links are spread over several partitions by a salt taken from a
-hash of the target, and joined with a broadcast of the hot sources' own state
-rows.  At most ``links / hot_links`` sources can be hot, so that broadcast has
-a proven bound (by default the smaller of the partition count and
-``MAX_HOT_SOURCES``).  The partition count itself follows the number of links
-(``LINKS_PER_PARTITION`` each, at least one per core, at most
-``spark.sql.shuffle.partitions``).
-
-The loop runs with adaptive execution switched off: the plan is the same
-every step, coalescing would break the co-partitioning, and the cached side
-cannot be split by skew handling anyway.  Each step's state is also written
-as Parquet under the run folder (in the background, overlapping the next
-step) so that a stopped run can resume from it.
+One step is one shuffle (:mod:`linkrank.operators.loop` prepares the links).  Each link
+emits ``rank * n / out_links`` for its target; the shares and one zero row per node meet
+in a single hash aggregation keyed by node id, partially summed on the map side, whose
+output is again hash partitioned by ``id`` for the next step.  Convergence is counted
+while the step is computed, so one number per step reaches the caller.
+
+Each step's state is written as Parquet under the run folder, in the background while the
+next step runs, so that a stopped run can be continued in the same folder.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import time
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import default_parallelism, ensure_checkpoint_dir, scratch_path
-from .graph import all_edges
+from ..session import delete_scratch, scratch_path
+from ..sources.state import WORKING_COLUMNS, load_state, save_state
+from .loop import LoopGraph, PreparedLinks, RankGraph, loop_partitions, prepare_links
+
+__all__ = ["LoopGraph", "PreparedLinks", "RankGraph", "loop_partitions", "prepare_links"]
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_TOLERANCE = 0.001
 DEFAULT_MAX_ITER = 200
-LINKS_PER_PARTITION = 2_000_000
-
-WORK_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType(), False),
-        T.StructField("rank", T.DoubleType(), True),
-        T.StructField("prev_rank", T.DoubleType(), True),
-        T.StructField("out_links", T.DoubleType(), True),
-    ]
-)
-
-
-@dataclass
-class RankGraph:
-    """What ranking needs from any graph.
-
-    ``nodes``: ``id, start`` for every ranked node, ``start`` being the
-    starting rank (1 for heads, 0 for target-only nodes).
-    ``links``: ``src, dst, n`` with ``src != dst`` and ``n`` the multiplicity.
-    """
 
-    nodes: DataFrame
-    links: DataFrame
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.links.sparkSession
-
-
-def graph_from_edges(
-    heads: DataFrame, edges: DataFrame, weight: str | None = None
-) -> RankGraph:
+def graph_from_edges(heads: DataFrame, edges: DataFrame, weight: str | None = None) -> RankGraph:
     """Build a :class:`RankGraph` from head ids and ``src, dst`` edge rows.
 
     ``edges`` may hold repeats and self-links (both handled here).  With
     ``weight`` each row counts that many times (e.g. host-level link counts).
     Sources of edges are heads too.
     """
-    mult = F.col(weight).cast("double") if weight else F.lit(1.0)
-    links = (
-        edges.where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.sum(mult).alias("n"))
-    )
-    marks = (
-        heads.select("id", F.lit(1.0).alias("start"))
-        .union(edges.select(F.col("src").alias("id"), F.lit(1.0).alias("start")))
-        .union(edges.select(F.col("dst").alias("id"), F.lit(0.0).alias("start")))
-    )
-    nodes = marks.groupBy("id").agg(F.max("start").alias("start"))
-    return RankGraph(nodes=nodes, links=links)
+    times = F.col(weight).cast("double") if weight else F.lit(1.0)
+    marks = heads.select(F.col("id").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(0.0).alias("n"))
+    rows = edges.select("src", "dst", times.alias("n")).union(marks)
+    return RankGraph(rows.groupBy("src", "dst").agg(F.sum("n").alias("n")))
 
 
 def graph_from_adjacency(adjacency: DataFrame) -> RankGraph:
-    """Ranking graph of adjacency rows: heads start at 1, targets at 0."""
-    return graph_from_edges(adjacency.select("id"), all_edges(adjacency))
+    """Ranking graph of adjacency rows, from one pass over them: heads start at 1, targets at 0."""
+    targets = F.concat("neighbors", F.array(F.lit(None).cast("string")))
+    rows = adjacency.select(F.col("id").alias("src"), F.explode(targets).alias("dst"))
+    return RankGraph(rows.groupBy("src", "dst").agg(F.count("*").cast("double").alias("n")))
 
 
-def out_links(graph: RankGraph) -> DataFrame:
-    """``src, out_links``: number of targets other than itself, repeats counted."""
-    return graph.links.groupBy("src").agg(F.sum("n").alias("out_links"))
-
-
-def initial_state(graph: RankGraph, saved: DataFrame | None = None) -> DataFrame:
-    """Starting state ``id, rank, prev_rank, out_links`` of every ranked node.
+def starting_state(nodes: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """State ``id, rank, prev_rank, out_links`` before the first step.
 
     With ``saved`` (``id, rank``), a node's saved rank replaces its default
-    start; saved ids that are not in the graph are ignored.  One hash
-    aggregation keyed by id combines the three inputs.
+    start; saved ids that are not in the graph are ignored.
     """
-    null_d = F.lit(None).cast("double")
-    parts = [
-        graph.nodes.select("id", F.lit(True).alias("in_graph"), F.col("start"), F.lit(0.0).alias("c"), null_d.alias("saved")),
-        out_links(graph).select(
-            F.col("src").alias("id"), F.lit(False).alias("in_graph"), null_d.alias("start"), F.col("out_links").alias("c"), null_d.alias("saved")
-        ),
-    ]
+    rank = F.col("start")
     if saved is not None:
-        parts.append(
-            saved.where(F.col("rank").isNotNull()).select(
-                "id", F.lit(False).alias("in_graph"), null_d.alias("start"), F.lit(0.0).alias("c"), F.col("rank").cast("double").alias("saved")
-            )
-        )
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    agg = u.groupBy("id").agg(
-        F.max("in_graph").alias("in_graph"),
-        F.max("start").alias("start"),
-        F.max("c").alias("out_links"),
-        F.max("saved").alias("saved"),
-    )
-    return agg.where("in_graph").select(
-        "id",
-        F.coalesce("saved", "start").alias("rank"),
-        F.lit(0.0).alias("prev_rank"),
-        "out_links",
-    )
+        nodes = nodes.join(saved.groupBy("id").agg(F.max("rank").cast("double").alias("saved")), "id", "left")
+        rank = F.coalesce("saved", "start")
+    return nodes.select("id", rank.alias("rank"), F.lit(0.0).alias("prev_rank"), "out_links")
+
+
+def initial_state(graph: RankGraph, saved: DataFrame | None = None) -> DataFrame:
+    """Starting state of every ranked node of a graph."""
+    return starting_state(graph.nodes, saved)
 
 
 def init_ranks(adjacency: DataFrame) -> DataFrame:
@@ -164,86 +90,12 @@ def init_ranks(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def loop_partitions(spark: SparkSession, total_links: float) -> int:
-    """Partitions for the loop's links and state.
-
-    Enough that each holds at most ``LINKS_PER_PARTITION`` links.  A small
-    graph gets one per core, or ``spark.sql.shuffle.partitions`` if fewer.
-    """
-    small = min(default_parallelism(spark), spark.sparkContext.defaultParallelism)
-    return max(1, small, math.ceil(total_links / LINKS_PER_PARTITION))
-
-
-def hot_sources(
-    graph: RankGraph, hot_links: float | None = None, total_links: float | None = None, partitions: int | None = None
-) -> dict[str, int]:
-    """Sources with more than ``hot_links`` links, mapped to their salt counts.
-
-    By default ``hot_links`` is one partition's fair share of all links, so
-    fewer sources than partitions can be hot, which bounds the collected
-    mapping.  Other sources take the ordinary path.
-    """
-    spark = graph.spark
-    per_src = out_links(graph)
-    if hot_links is None:
-        total = total_links if total_links is not None else (per_src.agg(F.sum("out_links")).first()[0] or 0.0)
-        hot_links = max(math.ceil(total / (partitions or default_parallelism(spark))), 1)
-    rows = (
-        per_src.where(F.col("out_links") > hot_links)
-        .select("src", F.ceil(F.col("out_links") / F.lit(float(hot_links))).cast("int").alias("salts"))
-        .collect()
-    )
-    return {r["src"]: int(r["salts"]) for r in rows}
-
-
-@dataclass
-class PreparedLinks:
-    """Cached link tables of one run: co-partitioned ``main``, salted ``hot``."""
-
-    main: DataFrame
-    hot: DataFrame | None
-    hot_table: DataFrame | None
-
-    def unpersist(self) -> None:
-        self.main.unpersist()
-        if self.hot is not None:
-            self.hot.unpersist()
-
-
-def prepare_links(graph: RankGraph, hot: dict[str, int], partitions: int) -> PreparedLinks:
-    """Cache the links once per run: by ``src`` for ordinary sources, salted for hot ones."""
-    links = graph.links.select("src", "dst", "n")
-    if not hot:
-        main = links.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-        return PreparedLinks(main=main, hot=None, hot_table=None)
-    # Fewer rows than the loop has partitions.
-    table = F.broadcast(graph.spark.createDataFrame(list(hot.items()), "src string, salts int"))
-    main = links.join(table, "src", "left_anti").repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    spread = (
-        links.join(table, "src")
-        .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")))
-        .repartition(partitions, "src", "salt")
-        .drop("salt", "salts")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return PreparedLinks(main=main, hot=spread, hot_table=table)
-
-
 def contributions(links: PreparedLinks, state: DataFrame) -> DataFrame:
     """``dst, share``: rank each link carries, ``rank * n / out_links``."""
     senders = state.where(F.col("out_links") > 0).select(
         F.col("id").alias("src"), (F.col("rank") / F.col("out_links")).alias("unit")
     )
-    shares = links.main.join(senders.hint("shuffle_hash"), "src").select(
-        "dst", (F.col("unit") * F.col("n")).alias("share")
-    )
-    if links.hot is not None:
-        hot_senders = senders.join(links.hot_table, "src", "left_semi")
-        hot_shares = links.hot.join(F.broadcast(hot_senders), "src").select(
-            "dst", (F.col("unit") * F.col("n")).alias("share")
-        )
-        shares = shares.unionByName(hot_shares)
-    return shares
+    return links.follow(senders).select("dst", (F.col("unit") * F.col("n")).alias("share"))
 
 
 def rank_step(links: PreparedLinks, state: DataFrame, damping: float) -> DataFrame:
@@ -276,7 +128,7 @@ def base_term(damping: float) -> float:
     return float(Decimal(1) - Decimal(repr(float(damping))))
 
 
-def unconverged_count(state: DataFrame, tol: float = DEFAULT_TOLERANCE) -> F.Column:
+def unconverged_count(state: DataFrame, tol: float = DEFAULT_TOLERANCE) -> Column:
     """Aggregate: nodes whose rank moved strictly more than ``tol``."""
     return F.count_if(F.abs(F.col("rank") - F.col("prev_rank")) > F.lit(tol))
 
@@ -285,9 +137,9 @@ def unconverged_count(state: DataFrame, tol: float = DEFAULT_TOLERANCE) -> F.Col
 class RankRun:
     """Outcome of a ranking run.
 
-    ``state`` has ``id, rank, prev_rank, out_links`` after the last step;
-    ``trace[i]`` is the number of unconverged nodes after step ``i + 1`` and
-    ``l1_trace[i]`` the summed absolute change of that step.
+    ``state`` has ``id, rank, prev_rank, out_links`` after the last step, read from its
+    save; ``iterations`` is that step's number.  ``trace`` holds the number of unconverged
+    nodes after each step that this run did itself, ``l1_trace`` the summed absolute change.
     """
 
     state: DataFrame
@@ -307,14 +159,8 @@ class RankRun:
         schema = T.StructType(
             [T.StructField("iteration", T.IntegerType(), False), T.StructField("unconverged", T.LongType(), False)]
         )
-        return spark.createDataFrame([(i + 1, int(n)) for i, n in enumerate(self.trace)], schema)
-
-
-def _delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run wrote, through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        first = self.iterations - len(self.trace) + 1
+        return spark.createDataFrame([(first + i, int(n)) for i, n in enumerate(self.trace)], schema)
 
 
 def _checkpoint(state: DataFrame, tol: float) -> tuple[DataFrame, int, float]:
@@ -342,41 +188,44 @@ def _check_args(damping: float, max_iter: int) -> None:
 
 
 class _StateSaver:
-    """Saves every due state as Parquet while the next step runs, keeping the newest save.
+    """Saves every due state as Parquet while the next step runs.
 
-    A state waits for the save before it, so none is skipped.  :meth:`finish`
-    saves the final state before the run returns.
+    A state waits for the save before it, so none is skipped.  A save is deleted once a newer
+    one is complete.  Folder names hold a mark of this run, so a partial save that
+    an earlier run left for the same step stays as it is.
     """
 
     def __init__(self, spark: SparkSession, run_dir: str, every: int) -> None:
         self.spark = spark
         self.run_dir = run_dir
         self.every = every
-        self.pool = ThreadPoolExecutor(max_workers=1) if every > 0 else None
+        self.mark = uuid.uuid4().hex[:8]
+        self.pool = ThreadPoolExecutor(max_workers=1)
         self.pending: Future | None = None
         self.saved: list[str] = []
-        self.saved_step = -1
+        self.last_step = -1
 
-    def submit(self, step: int, state: DataFrame, force: bool = False) -> None:
-        if self.pool is None or (step % self.every and not force):
-            return
+    def submit(self, step: int, state: DataFrame) -> None:
         self.wait()
-        path = f"{self.run_dir}/step-{step:05d}"
-        self.pending = self.pool.submit(self._save, state, path, step)
+        self.last_step = step
+        self.pending = self.pool.submit(self._save, state, f"{self.run_dir}/step-{step:05d}-{self.mark}")
+
+    def step_done(self, step: int, state: DataFrame) -> None:
+        if self.every and step % self.every == 0:
+            self.submit(step, state)
 
-    def _save(self, state: DataFrame, path: str, step: int) -> None:
-        save_state_with_links(state, path)
+    def _save(self, state: DataFrame, path: str) -> None:
+        save_state(state, path)
         self.saved.append(path)
-        self.saved_step = step
         while len(self.saved) > 1:
-            _delete_path(self.spark, self.saved.pop(0))
+            delete_scratch(self.spark, self.saved.pop(0))
 
-    def finish(self, step: int, state: DataFrame) -> None:
-        if self.pool is not None and self.saved_step != step:
-            self.wait()
-            if self.saved_step != step:
-                self.submit(step, state, force=True)
+    def finish(self, step: int, state: DataFrame) -> str:
+        """Save the final state, unless it is saved already, and return its folder."""
+        if self.last_step != step:
+            self.submit(step, state)
         self.wait()
+        return self.saved[-1]
 
     def wait(self) -> None:
         if self.pending is not None:
@@ -387,21 +236,27 @@ class _StateSaver:
         try:
             self.wait()
         finally:
-            if self.pool is not None:
-                self.pool.shutdown(wait=True)
+            self.pool.shutdown(wait=True)
 
-    @property
-    def last(self) -> str:
-        return self.saved[-1] if self.saved else ""
 
+def newest_save(spark: SparkSession, run_dir: str) -> tuple[int, str] | None:
+    """Step and folder of the newest complete save in a run's folder.
 
-def save_state_with_links(state: DataFrame, path: str) -> None:
-    """Write a working state (with ``out_links``) as Parquet to a new folder."""
-    state.select("id", "rank", "prev_rank", "out_links").write.mode("errorifexists").parquet(path)
+    A folder without the marker that ends a successful write is a partial save.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(run_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in files.listStatus(root) if files.exists(root) else []:
+        named = re.fullmatch(r"step-(\d+)-\w+", status.getPath().getName())
+        if named and files.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(named[1]), status.getPath().toString()))
+    return max(found, default=None)
 
 
 def run_ranking(
-    graph: RankGraph,
+    graph: RankGraph | LoopGraph,
     damping: float = DEFAULT_DAMPING,
     tol: float = DEFAULT_TOLERANCE,
     max_iter: int = DEFAULT_MAX_ITER,
@@ -411,77 +266,68 @@ def run_ranking(
     hot_links: float | None = None,
     l1_tol: float | None = None,
     save_every: int = 1,
+    steps_before: int = 0,
 ) -> RankRun:
     """Iterate :func:`rank_step` until converged or ``max_iter`` steps.
 
     Converged means no rank moved by more than ``tol`` in the last step or,
     with ``l1_tol``, that the summed absolute change was at most ``l1_tol``.
     At least one step runs; with ``stop_early=False`` exactly ``max_iter``.
-    ``initial`` (``id, rank``) resumes from saved ranks.  Every
-    ``save_every`` steps the state is saved as Parquet under ``run_dir`` (a
+    Pass an open :class:`LoopGraph` to rank one graph several times.
+    ``initial`` (``id, rank``) resumes from saved ranks, ``steps_before`` steps
+    into a run.  Every ``save_every`` steps the state is saved as Parquet under ``run_dir`` (a
     fresh folder under the checkpoint folder by default) while the next step
-    runs; only the newest save is kept and the final state is always
-    saved.  ``save_every=0`` saves nothing.
+    runs; only the newest save is kept.  The final state is always saved.
     """
     _check_args(damping, max_iter)
-    spark = graph.spark
-    ensure_checkpoint_dir(spark)
-    run_dir = (run_dir or scratch_path(spark, "rank")).rstrip("/")
-    # The aggregated links feed the hot-source scan, the cached link tables and
-    # the starting state; computing them once saves two passes over the input.
-    owns_cache = not graph.links.storageLevel.useMemory and not graph.links.storageLevel.useDisk
-    graph = RankGraph(nodes=graph.nodes, links=graph.links.persist(StorageLevel.MEMORY_AND_DISK))
-    total = float(out_links(graph).agg(F.sum("out_links")).first()[0] or 0.0)
-    parts = loop_partitions(spark, total)
-    hot = hot_sources(graph, hot_links, total_links=total, partitions=parts)
-    # The loop's exchanges must produce exactly ``parts`` partitions so that
-    # the state stays co-partitioned with the cached links.
-    loop_conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
-    previous_conf = {k: spark.conf.get(k, None) for k in loop_conf}
-    saver = _StateSaver(spark, run_dir, save_every)
-    links: PreparedLinks | None = None
-    try:
-        for k, v in loop_conf.items():
-            spark.conf.set(k, v)
-        links = prepare_links(graph, hot, parts)
-        start = initial_state(graph, initial).repartition(parts, "id")
-        state, _, _ = _checkpoint(start, tol)
-        trace: list[int] = []
-        l1_trace: list[float] = []
-        seconds: list[float] = []
-        converged = False
-        for k in range(1, int(max_iter) + 1):
+    with ExitStack() as stack:
+        loop = graph if isinstance(graph, LoopGraph) else stack.enter_context(LoopGraph(graph, hot_links))
+        spark = loop.caller
+        run_dir = (run_dir or scratch_path(spark, "rank")).rstrip("/")
+        saver = _StateSaver(spark, run_dir, save_every)
+        stack.callback(saver.close)
+        state = starting_state(loop.nodes, initial)
+        run = RankRun(state, steps_before, False, run_dir=run_dir)
+        for step in range(steps_before + 1, steps_before + int(max_iter) + 1):
             t0 = time.perf_counter()
-            state, moved, l1 = _checkpoint(rank_step(links, state, float(damping)), tol)
-            seconds.append(time.perf_counter() - t0)
-            trace.append(moved)
-            l1_trace.append(l1)
-            saver.submit(k, state)
-            converged = moved == 0 if l1_tol is None else l1 <= l1_tol
-            if stop_early and converged:
+            state, moved, l1 = _checkpoint(rank_step(loop.links, state, float(damping)), tol)
+            run.step_seconds.append(time.perf_counter() - t0)
+            run.trace.append(moved)
+            run.l1_trace.append(l1)
+            run.iterations = step
+            saver.step_done(step, state)
+            run.converged = moved == 0 if l1_tol is None else l1 <= l1_tol
+            if stop_early and run.converged:
                 break
-        saver.finish(len(trace), state)
-        return RankRun(
-            state=state,
-            iterations=len(trace),
-            converged=converged,
-            trace=trace,
-            l1_trace=l1_trace,
-            step_seconds=seconds,
-            run_dir=run_dir,
-            last_state_path=saver.last,
-        )
-    finally:
-        saver.close()
-        if links is not None:
-            links.unpersist()
-        if owns_cache:
-            graph.links.unpersist()
-        for k, v in previous_conf.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        run.last_state_path = saver.finish(run.iterations, state)
+        run.state = load_state(spark, run.last_state_path, WORKING_COLUMNS)
+        return run
+
+
+def continue_ranking(
+    graph: RankGraph | LoopGraph,
+    run_dir: str,
+    damping: float = DEFAULT_DAMPING,
+    tol: float = DEFAULT_TOLERANCE,
+    max_iter: int = DEFAULT_MAX_ITER,
+) -> RankRun:
+    """Continue a stopped run in its own folder, from its newest complete save.
+
+    Step numbers go on from that save, and ``max_iter`` counts the steps before the stop too.
+    A run that had converged or reached its limit is returned as it stands.  Without a complete save the
+    run starts anew.
+    """
+    _check_args(damping, max_iter)
+    spark = graph.caller if isinstance(graph, LoopGraph) else graph.spark
+    found = newest_save(spark, run_dir)
+    if found is None:
+        return run_ranking(graph, damping, tol, max_iter, run_dir=run_dir)
+    step, path = found
+    state = load_state(spark, path, WORKING_COLUMNS)
+    moved = state.agg(unconverged_count(state, tol).alias("n")).first()["n"]
+    if not moved or step >= max_iter:
+        return RankRun(state, step, not moved, run_dir=run_dir, last_state_path=path)
+    return run_ranking(graph, damping, tol, max_iter - step, initial=state.select("id", "rank"), run_dir=run_dir, steps_before=step)
 
 
 def require_converged(run: RankRun) -> RankRun:
@@ -491,11 +337,6 @@ def require_converged(run: RankRun) -> RankRun:
     return run
 
 
-def load_run_state(spark: SparkSession, path: str) -> DataFrame:
-    """``id, rank`` of a state saved by :func:`run_ranking`, ready to resume from."""
-    return spark.read.schema(WORK_STATE_SCHEMA).parquet(path).select("id", "rank")
-
-
 def rank_until_converged(
     adjacency: DataFrame,
     damping: float = DEFAULT_DAMPING,
@@ -519,7 +360,7 @@ def rank_until_converged(
 
 def rank_contributions(graph: RankGraph, state: DataFrame) -> DataFrame:
     """``src, dst, links, share``: rank each distinct link carries from ``state``."""
-    senders = out_links(graph).join(state.select(F.col("id").alias("src"), "rank"), "src")
+    senders = graph.nodes.select(F.col("id").alias("src"), "out_links").join(state.select(F.col("id").alias("src"), "rank"), "src")
     return graph.links.join(senders, "src").select(
         "src",
         "dst",

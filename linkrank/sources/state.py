@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType(), False),
-        T.StructField("rank", T.DoubleType(), True),
-        T.StructField("prev_rank", T.DoubleType(), True),
-    ]
-)
+STATE_SCHEMA = "id string, rank double, prev_rank double, out_links double"
+STATE_COLUMNS = ["id", "rank", "prev_rank"]
+#: A ranking run also keeps each node's number of links to others.
+WORKING_COLUMNS = [*STATE_COLUMNS, "out_links"]
 
 
 def save_state(state: DataFrame, path: str) -> None:
-    """Write ``id, rank, prev_rank`` as Parquet to a new folder (fails if it exists)."""
-    state.select("id", "rank", "prev_rank").write.mode("errorifexists").parquet(path)
+    """Write ``id, rank, prev_rank``, and ``out_links`` if known, to a new folder (fails if it exists)."""
+    state.select([name for name in WORKING_COLUMNS if name in state.columns]).write.mode("errorifexists").parquet(path)
 
 
-def load_state(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder written by :func:`save_state`."""
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+def load_state(spark: SparkSession, path: str, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """Read a folder written by :func:`save_state`; ``out_links`` is null where it was not saved."""
+    return spark.read.schema(STATE_SCHEMA).parquet(path).select(*columns)

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import time
 
 import pytest
 from linkrank.operators import rank as R
@@ -18,12 +19,18 @@ def test_partitions_follow_the_links(spark):
 
 
 def test_slow_saves_skip_no_step(spark, tmp_dir, monkeypatch):
-    saved = []
-    monkeypatch.setattr(R, "save_state_with_links", lambda state, path: saved.append(path[-1]))
-    monkeypatch.setattr(R, "_delete_path", lambda spark, path: None)
+    saved, save = [], R.save_state
+
+    def slow_save(state, path):
+        time.sleep(1)
+        save(state, path)
+        saved.append(os.path.basename(path).split("-")[1])
+
+    monkeypatch.setattr(R, "save_state", slow_save)
     adjacency = spark.createDataFrame([("a", ["b"]), ("b", ["c"]), ("c", ["a", "b"])], "id string, neighbors array<string>")
     R.run_ranking(R.graph_from_adjacency(adjacency), max_iter=4, stop_early=False, run_dir=tmp_dir)
-    assert saved == ["1", "2", "3", "4"]
+    assert saved == ["00001", "00002", "00003", "00004"]
+    assert [name.split("-")[1] for name in os.listdir(tmp_dir)] == ["00004"]
 
 
 def test_failed_requests_are_named(spark, tmp_dir, monkeypatch):

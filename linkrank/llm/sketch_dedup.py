@@ -7,7 +7,9 @@ may reach the threshold are compared on their full shingle sets.
 
 Equal sets count as one document until the end.  First every set is compared with one
 partner, the most typical set of the lists that it stands in, which joins most groups of
-copies.  Then sets that share a retained hash but not yet a group are all compared.
+copies.  Then sets that share a retained hash but not yet a group meet by the rarest of
+all their shingles, so that a large group of copies that differ too much from each other
+is not compared pair by pair.
 
 The estimate misses a pair at the threshold with a probability below ``MISS``.  A set
 that fits into its sketch is known whole, so such pairs are never missed.
@@ -87,36 +89,39 @@ def _frequent_values(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return values[order], numbers[order]
 
 
-def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """Inverted index: the rarest retained values of every set, as many as similar sets cannot all avoid.
+def _index(sets: DataFrame, percent: int, known: int | None = None) -> DataFrame:
+    """Inverted index: the rarest values of every set, as many as similar sets cannot all avoid.
 
-    ``weight`` sums up how frequent all of a set's values are, so it is highest for the most typical set.
+    ``known`` is how many values of a set are retained, all if it is left out.  ``place`` counts
+    a set's values from the rarest on; ``weight`` sums up how frequent all of them are, so it is
+    highest for the most typical set.
     """
     frequent = sets.sparkSession.sparkContext.broadcast(_frequent_values(sets))
-    sampled = least_common(SKETCH_VALUES, percent)
+    sampled = least_common(known, percent) if known else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, numbers = frequent.value
-        names = ["value", "set_id", "n_shingles", "weight"]
+        common, numbers = frequent.value
+        names = ["value", "set_id", "n_shingles", "place", "weight"]
         for batch in batches:
             found: list[list[np.ndarray]] = [[] for _ in names]
             for own, n, sketch in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 values = sketch.values.to_numpy()
                 rarity = np.ones(len(values), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                    rarity = np.where(known[at] == values, numbers[at], 1)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+                    rarity = np.where(common[at] == values, numbers[at], 1)
                 needed = -(-n * percent // 100)
                 # A partner that does not fit into its sketch shares the sampled number at least.
-                if n * 100 > SKETCH_VALUES * percent:
+                if known and n * 100 > known * percent:
                     needed = min(needed, sampled)
                 chosen = values[np.argsort(rarity, kind="stable")[: len(values) - needed + 1]]
-                for column, part in zip(found, (chosen, *(np.full(len(chosen), x) for x in (own, n, rarity.sum())))):
+                ends = (np.full(len(chosen), x) for x in (own, n))
+                for column, part in zip(found, (chosen, *ends, np.arange(len(chosen)), np.full(len(chosen), rarity.sum()))):
                     column.append(part)
             if len(batch):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in found], names=names)
 
-    return sets.select("set_id", "n_shingles", "sketch").mapInArrow(run, "value long, set_id long, n_shingles long, weight long")
+    return sets.select("set_id", "n_shingles", "sketch").mapInArrow(run, "value long, set_id long, n_shingles long, place long, weight long")
 
 
 def _may_be_similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -130,6 +135,12 @@ def _may_be_similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFram
     return both.where(sampled | (F.col("common") * 100 >= F.col("n") * percent)).select("a", "b")
 
 
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the text that ``source`` names to each row."""
+    same = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.xxhash64("text") == F.col("source.text_id"))
+    return texts.join(broadcast_if_small(wanted, wanted.count()), same)
+
+
 def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets reach the threshold; each pair moves one text, each b a few more."""
     pairs = materialise(_may_be_similar(sets, pairs, percent), "possible-pairs")
@@ -152,25 +163,46 @@ def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, per
                 similar.append(100 * common >= percent * (len(head) + len(shingles) - common))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    same = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.xxhash64("text") == F.col("source.text_id"))
-    found = texts.join(broadcast_if_small(wanted, wanted.count()), same)
-    dealt = found.select("set_id", "b", "turn", "text", "place").repartition("b", "place").sortWithinPartitions("b", "place", "turn")
+    dealt = _texts_of(texts, wanted).select("set_id", "b", "turn", "text", "place").repartition("b", "place").sortWithinPartitions("b", "place", "turn")
     links = materialise(dealt.mapInArrow(compare, "a long, b long"), "similar-pairs")
     release(pairs, wanted)
     return links
 
 
-def _unjoined(index: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of sets of similar size that share a retained value but no group."""
+def _with_groups(index: DataFrame, roots: DataFrame) -> DataFrame:
+    """Index rows of values that several groups share, with the group of each set."""
+    grouped = index.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    spread = grouped.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return grouped.join(spread.select("value"), "value")
+
+
+def _unjoined(texts: DataFrame, sets: DataFrame, index: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of sets that may be similar and have no group in common yet.
+
+    A sketch cannot tell well enough how little two changed copies of one text share, so the
+    sets in question are indexed once more by the rarest of all their shingles.
+    """
     roots = materialise(connected_components(links).withColumnRenamed("node", "set_id"), "roots")
-    grouped = index.join(broadcast_if_small(roots, roots.count()), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    grouped = materialise(grouped, "grouped-index")
-    by_group = grouped.groupBy("value", "root").agg(F.count("*").alias("n"))
-    open_values = by_group.groupBy("value").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups"))
-    rows = grouped.join(open_values.where("groups > 1"), "value")
-    # The largest group of a value meets the others only, not itself.
-    other = rows.select("value", F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("root").alias("other"))
-    return rows.where("root <> main").join(other, "value").where("root <> other and (other = main or set_id < b)")
+    roots = broadcast_if_small(roots, roots.count())
+    wanted = materialise(_with_groups(index, roots).select("set_id").distinct().join(sets.select("set_id", "source"), "set_id"), "open-sets")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(shingles ^ _SIGN).view(np.int64) for _, shingles in shingle_sets(batch.column(1), size)]
+            columns = [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n_shingles", "sketch"])
+
+    whole = _texts_of(texts, wanted).select("set_id", "text").mapInArrow(run, "set_id long, n_shingles long, sketch array<long>")
+    whole = materialise(whole.dropDuplicates(["set_id"]), "whole-sets")
+    rows = materialise(_with_groups(_index(whole, percent), roots).drop("weight"), "open-rows")
+    other = rows.toDF("value", "b", "m", "other_place", "other_root")
+    # Sets that first meet at these places share what follows at most.
+    rest = F.least(F.col("n_shingles") - F.col("place"), F.col("m") - F.col("other_place"))
+    enough = rest * (100 + percent) >= (F.col("n_shingles") + F.col("m")) * percent
+    pairs = rows.join(other, "value").where((F.col("set_id") < F.col("b")) & (F.col("root") != F.col("other_root")) & enough)
+    pairs = materialise(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "unjoined-pairs")
+    release(wanted, whole, rows)
+    return pairs
 
 
 def link_by_sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -188,7 +220,7 @@ def link_by_sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         F.first("sketch").alias("sketch"),
     )
     sets = materialise(sets, "distinct-sets")
-    full = materialise(_index(sets, percent), "retained-values")
+    full = materialise(_index(sets, percent, SKETCH_VALUES), "retained-values")
     lists = full.groupBy("value").agg(F.count("*").alias("n"), F.max_by("set_id", F.struct("weight", "set_id")).alias("typical"))
     index = materialise(full.join(lists.where("n > 1").drop("n"), "value"), "shared-values")
     release(full)
@@ -196,9 +228,7 @@ def link_by_sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     typical = index.where("set_id <> typical").groupBy("set_id", "typical").agg(F.count("*").alias("n"))
     first = typical.groupBy("set_id").agg(F.max_by("typical", F.struct("n", "typical")).alias("b"))
     links = _similar(texts, sets, first.select(F.col("set_id").alias("a"), "b"), size, percent)
-    near = "least(n_shingles, m) * 100 >= greatest(n_shingles, m) * {}".format(percent)
-    left = _unjoined(index, links).where(near).select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b"))
-    links = links.union(_similar(texts, sets, left.distinct(), size, percent))
+    links = links.union(_similar(texts, sets, _unjoined(texts, sets, index, links, size, percent), size, percent))
 
     roots = connected_components(links).withColumnRenamed("node", "set_id")
     named = materialise(sets.select("set_id", "least_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "groups")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.corpus import broadcast_if_small, materialise
+from linkrank.llm.corpus import broadcast_if_small, materialise, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         joined = large.join(broadcast_if_small(least, 2 * state[0]), "a")
         small = joined.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
-        links = materialise(small.select("col.*").where("a <> b").distinct(), "links")
+        before, links = links, materialise(small.select("col.*").where("a <> b").distinct(), "links")
+        release(before, large)
         new = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if new == state:
             break

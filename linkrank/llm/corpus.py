@@ -28,6 +28,14 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it where the frame has such a column already."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to the shared scratch folder and return the written table.
 

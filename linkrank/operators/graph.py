@@ -65,6 +65,12 @@ def graph_stats(adjacency: DataFrame) -> DataFrame:
     return degree_stats(out_degrees(adjacency))
 
 
+def edge_stats(edges: DataFrame) -> DataFrame:
+    """The same statistics from ``src, dst, n`` rows, where a null ``dst`` marks a head."""
+    listed = F.sum(F.when(F.col("dst").isNotNull(), F.col("n")).otherwise(0.0))
+    return degree_stats(edges.groupBy("src").agg(listed.cast("bigint").alias("out_degree")))
+
+
 def merged_adjacency(adjacency: DataFrame) -> DataFrame:
     """One row per head with the targets of all its lines.
 

@@ -10,11 +10,12 @@ id) is an add, so arrival order and redelivery change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ascii
 from .graph import degree_stats
+from .merge import KeyedTable
 
 ACTIONS = ["add", "remove"]
 LATE_AFTER_SECONDS = 3600
@@ -52,6 +53,7 @@ def valid_events(events: DataFrame) -> DataFrame:
         "event_time",
         "arrival_time",
         "crawler",
+        "anchor",
     )
 
 
@@ -67,19 +69,29 @@ def quarantine_events(events: DataFrame) -> DataFrame:
     ).dropDuplicates(["event_id"])
 
 
-def latest_per_link(valid: DataFrame) -> DataFrame:
-    """Per ``(src, dst)`` the values of its latest valid event.
+def latest_per_link(valid: DataFrame, *columns: str) -> DataFrame:
+    """Per ``(src, dst)`` action, id and time of its latest valid event, and further columns of it.
 
     ``max_by`` aggregates partially on the map side, so a link seen in many
     events costs one row per map task.
     """
     order = F.struct("event_time", "event_id")
-    last = F.max_by(F.struct("action", "event_id", "event_time"), order)
+    last = F.max_by(F.struct("action", "event_id", "event_time", *columns), order)
     return valid.groupBy("src", "dst").agg(last.alias("last")).select(
-        "src", "dst", "last.action", "last.event_id", "last.event_time"
+        "src", "dst", "last.*"
     )
 
 
+def link_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored link table, keyed by ``(src, dst)``."""
+    return KeyedTable(spark, path, keys=["src", "dst"], order=["event_time", "event_id"])
+
+
+def link_changes(events: DataFrame) -> DataFrame:
+    """Valid events as changes to a stored link table: adds insert, removes delete."""
+    return valid_events(events).select("src", "dst", "event_id", "event_time", (F.col("action") == "remove").alias("deleted"))
+
+
 def current_links(events: DataFrame) -> DataFrame:
     """The current link set: ``src, dst, event_id, event_time`` of the winning add."""
     latest = latest_per_link(valid_events(events))

@@ -148,6 +148,8 @@ class LoopGraph:
         self.partitions = loop_partitions(self.caller, total)
         self.session.conf.set("spark.sql.adaptive.enabled", "false")
         self.session.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        # Else a join with the tables of all steps so far becomes one join, and one hash table, for each.
+        self.session.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.PushDownLeftSemiAntiJoin")
         self.graph = RankGraph(self.session.read.schema(graph.edges.schema).parquet(self.path))
         self.nodes = self.graph.nodes.repartition(self.partitions, "id").checkpoint()
         fair_share = max(math.ceil(total / self.partitions), 1)

@@ -21,6 +21,7 @@ next step runs, so that a stopped run can be continued in the same folder.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import time
@@ -34,12 +35,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import delete_scratch, scratch_path
+from ..session import complete_folders, delete_scratch, scratch_path
 from ..sources.state import WORKING_COLUMNS, load_state, save_state
 from .loop import LoopGraph, PreparedLinks, RankGraph, loop_partitions, prepare_links
 
 __all__ = ["LoopGraph", "PreparedLinks", "RankGraph", "loop_partitions", "prepare_links"]
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DAMPING = 0.85
 DEFAULT_TOLERANCE = 0.001
 DEFAULT_MAX_ITER = 200
@@ -240,19 +243,9 @@ class _StateSaver:
 
 
 def newest_save(spark: SparkSession, run_dir: str) -> tuple[int, str] | None:
-    """Step and folder of the newest complete save in a run's folder.
-
-    A folder without the marker that ends a successful write is a partial save.
-    """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(run_dir)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in files.listStatus(root) if files.exists(root) else []:
-        named = re.fullmatch(r"step-(\d+)-\w+", status.getPath().getName())
-        if named and files.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(named[1]), status.getPath().toString()))
-    return max(found, default=None)
+    """Step and folder of the newest complete save in a run's folder."""
+    saves = [(re.fullmatch(r"step-(\d+)-\w+", name), name) for name in complete_folders(spark, run_dir)]
+    return max(((int(named[1]), f"{run_dir}/{name}") for named, name in saves if named), default=None)
 
 
 def run_ranking(
@@ -301,6 +294,7 @@ def run_ranking(
                 break
         run.last_state_path = saver.finish(run.iterations, state)
         run.state = load_state(spark, run.last_state_path, WORKING_COLUMNS)
+        log.info("ranking stopped after step %d, %s", run.iterations, "converged" if run.converged else "not converged")
         return run
 
 
@@ -319,6 +313,7 @@ def continue_ranking(
     """
     _check_args(damping, max_iter)
     spark = graph.caller if isinstance(graph, LoopGraph) else graph.spark
+    run_dir = run_dir.rstrip("/")
     found = newest_save(spark, run_dir)
     if found is None:
         return run_ranking(graph, damping, tol, max_iter, run_dir=run_dir)

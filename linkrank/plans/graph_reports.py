@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ..functions.text import tokens
 from ..operators import graph as G
 from ..operators.topk import top_k
+from ..session import scratch_path, store
 from ..sources.adjacency import parse_adjacency
+from ..sources.ranks import read_graph_stats, write_graph_stats
 from ..sources.tables import load_table
 
 APPROX_RSD = 0.007
@@ -45,7 +47,10 @@ def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.graph_stats(adjacency(spark, tables_dir))
+    """The five statistics, written as text lines and read back."""
+    path = scratch_path(spark, "graph")
+    write_graph_stats(G.graph_stats(adjacency(spark, tables_dir)), path)
+    return read_graph_stats(spark, path)
 
 
 def merged_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +149,8 @@ def adjacency_flags(lines: DataFrame) -> DataFrame:
 
 
 def adjacency_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adjacency_flags(load_table(spark, tables_dir, "adjacency_lines"))
+    """Flags of irregular lines, written apart from the graph."""
+    return store(adjacency_flags(load_table(spark, tables_dir, "adjacency_lines")), "flagged-lines")
 
 
 def approx_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:

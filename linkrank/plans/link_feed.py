@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from ..operators import links as L
 from ..operators import rank as R
+from ..operators.anchors import anchor_words, read_index, write_index
+from ..operators.history import link_ages
 from ..operators.topk import top_k
+from ..session import scratch_path, store
 from ..sources.tables import load_table
 from .ranking import top_k_ranks
 from .sql import rank_iteration_sql
@@ -120,11 +123,27 @@ def link_event_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.quarantine_events(_events(spark, tables_dir))
+    """Events that cannot be applied, written to a folder of their own."""
+    return store(L.quarantine_events(_events(spark, tables_dir)), "quarantined-events")
 
 
 def current_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.current_links(_events(spark, tables_dir))
+    """The link table after the feed was merged into it."""
+    table = L.link_table(spark, scratch_path(spark, "links"))
+    table.merge(L.link_changes(_events(spark, tables_dir)))
+    return table.read().select("src", "dst", "event_id", "event_time")
+
+
+def link_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each node's current links have existed."""
+    return link_ages(_events(spark, tables_dir))
+
+
+def anchor_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages that each word of a link text leads to, written as an index and read back."""
+    path = scratch_path(spark, "anchor-index")
+    write_index(anchor_words(_events(spark, tables_dir)), rank_link_graph(spark, tables_dir), path)
+    return read_index(spark, path).drop("bucket")
 
 
 def late_link_events(spark: SparkSession, tables_dir: str) -> DataFrame:

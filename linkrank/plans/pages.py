@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.hosts import normalize_host, normalize_lang
 from ..operators import graph as G
 from ..operators import rank as R
+from ..operators.merge import KeyedTable
 from ..operators.topk import top_k_per_group
+from ..session import scratch_path
 from ..sources.tables import load_table
 from .graph_reports import adjacency
 from .sql import ADJ_CTE, rank_iteration_sql
@@ -95,9 +97,12 @@ def _meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_page_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest fetch of every page, its title included."""
-    pages = load_table(spark, tables_dir, "page_nodes")
-    return latest_meta(pages, ("host", "lang", "fetched_at", "http_status", "title"))
+    """The page table after the fetch log was merged into it, a later fetch winning; titles included."""
+    fetches = load_table(spark, tables_dir, "page_nodes")
+    columns = ["id", normalize_host("host").alias("host"), normalize_lang("lang").alias("lang"), "fetched_at", "http_status", "title"]
+    table = KeyedTable(spark, scratch_path(spark, "page-table"), keys=["id"], order=["fetched_at"])
+    table.merge(fetches.select(*columns, F.lit(False).alias("deleted")))
+    return table.read()
 
 
 def attach_meta(ranks: DataFrame, meta: DataFrame) -> DataFrame:

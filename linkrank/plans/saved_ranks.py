@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rank as R
+from ..operators.merge import KeyedTable
 from ..operators.topk import top_k
-from ..session import scratch_path
+from ..session import scratch_path, store
 from ..sources.ranks import classify_rank_lines, parse_rank_lines, write_ranks, write_top_ranks
+from ..sources.ranks import read_ranks as read_rank_text
 from ..sources.tables import load_table
 from .graph_reports import adjacency
 from .ranking import rank_order
@@ -102,7 +104,7 @@ def read_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = classify_rank_lines(_rank_lines(spark, tables_dir))
-    return c.where(F.col("reason").isNotNull()).select("file", "offset", "reason")
+    return store(c.where(F.col("reason").isNotNull()).select("file", "offset", "reason"), "quarantined-rank-lines")
 
 
 def best_saved_ranks(ranks: DataFrame) -> DataFrame:
@@ -113,8 +115,9 @@ def best_saved_ranks(ranks: DataFrame) -> DataFrame:
 def top_ten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = best_saved_ranks(read_ranks(spark, tables_dir))
     top = top_k(best, 10, rank_order(), position=None)
-    write_top_ranks(top, scratch_path(spark, "top10Nodes"))
-    return top
+    path = scratch_path(spark, "top10Nodes")
+    write_top_ranks(top, path)
+    return read_rank_text(spark, path).select("id", "rank")
 
 
 def runs_side_by_side(ranks: DataFrame, old: str = OLD_RUN, new: str = NEW_RUN) -> DataFrame:
@@ -135,12 +138,12 @@ def runs_side_by_side(ranks: DataFrame, old: str = OLD_RUN, new: str = NEW_RUN)
 
 def merge_rank_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newer run wins: its rank where the node is valid there, else the older one."""
-    s = runs_side_by_side(read_ranks(spark, tables_dir))
-    return s.select(
-        "id",
-        F.coalesce("rank_new", "rank_old").alias("rank"),
-        F.when(F.col("rank_new").isNotNull(), F.lit(NEW_RUN)).otherwise(F.lit(OLD_RUN)).alias("run"),
-    )
+    ranks = read_ranks(spark, tables_dir).withColumn("run", run_of())
+    table = KeyedTable(spark, scratch_path(spark, "rank-table"), keys=["id"], order=["run"])
+    for run in (OLD_RUN, NEW_RUN):
+        best = best_saved_ranks(ranks.where(F.col("run") == run))
+        table.merge(best.select("id", "rank", F.lit(run).alias("run"), F.lit(False).alias("deleted")))
+    return table.read()
 
 
 def rank_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,9 +182,9 @@ def load_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project the saved state to ``id, rank`` and write it, in id order per file."""
-    ranks = newest_saved_state(_checkpoints(spark, tables_dir)).select("id", "rank")
-    write_ranks(ranks, scratch_path(spark, "output"), sort_by_id=True)
-    return ranks
+    path = scratch_path(spark, "output")
+    write_ranks(newest_saved_state(_checkpoints(spark, tables_dir)), path, sort_by_id=True)
+    return read_rank_text(spark, path).select("id", "rank")
 
 
 def checkpoint_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

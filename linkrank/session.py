@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -77,10 +77,42 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/linkrank-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def store(frame: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write a frame to a fresh scratch folder and return the written table, read by ``reader``'s session."""
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path as the JVM knows it, and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    root, files = _hadoop_path(spark, path)
+    return sorted(status.getPath().getName() for status in files.listStatus(root)) if files.exists(root) else []
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder whose writing ended well.
+
+    A folder without the marker that ends a successful write is a partial one.
+    """
+    return [name for name in names_in(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def delete_scratch(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job wrote itself in this run."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    target, files = _hadoop_path(spark, path)
+    files.delete(target, True)
 
 
 _settings_lock = threading.Lock()

@@ -39,6 +39,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("damping", S), ("max_iter", I), ("top_k", I),
         ("output_prefix", S), ("requested_at", TS),
     ),
+    # Pages that editors chose as starting points of a topic.
+    "topic_seeds": _schema(("topic", S), ("id", S)),
+    # The time whose link graph a ranking request asks for.
+    "request_cutoffs": _schema(("request_id", L), ("as_of", TS)),
     # Shared order tables, used for the stand-in graph.
     "customer": _schema(("c_custkey", L)),
     "orders": _schema(("o_orderkey", L), ("o_custkey", L)),

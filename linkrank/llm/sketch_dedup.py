@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.corpus import broadcast_if_small, materialise, read_table, release
+from linkrank.llm.pair_check import similar_pairs, texts_of
 from linkrank.llm.words import shingle_sets
 
 SHINGLE_WORDS = 5
@@ -42,8 +43,6 @@ SKETCH_VALUES = 64
 MISS = 1e-12
 #: At most so many retained values can be known as frequent; the others count as equally rare.
 FREQUENT_VALUES = 1 << 20
-#: A set with more partners than this is sent to several tasks, with a part of them each.
-PARTNERS_AT_ONCE = 2_000
 
 _SIGN = np.uint64(1 << 63)
 
@@ -135,37 +134,11 @@ def _may_be_similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFram
     return both.where(sampled | (F.col("common") * 100 >= F.col("n") * percent)).select("a", "b")
 
 
-def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join the text that ``source`` names to each row."""
-    same = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.xxhash64("text") == F.col("source.text_id"))
-    return texts.join(broadcast_if_small(wanted, wanted.count()), same)
-
-
 def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets reach the threshold; each pair moves one text, each b a few more."""
+    """Pairs (a, b) that their sketches do not rule out and whose full sets reach the threshold."""
     pairs = materialise(_may_be_similar(sets, pairs, percent), "possible-pairs")
-    crowds = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS_AT_ONCE).alias("places"))
-    partners = pairs.join(crowds, "b").select("b", F.pmod("a", "places").alias("place"), F.lit(1).alias("turn"), F.col("a").alias("set_id"))
-    heads = crowds.select("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("places") - 1)).alias("place"), F.lit(0).alias("turn"), F.col("b").alias("set_id"))
-    wanted = materialise(partners.union(heads).join(sets.select("set_id", "source"), "set_id"), "wanted-texts")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = np.zeros(0, np.uint64)
-        for batch in batches:
-            turns, similar = batch.column(2).to_pylist(), []
-            for at, shingles in shingle_sets(batch.column(3), size):
-                if not turns[at]:
-                    head = shingles
-                    similar.append(False)
-                    continue
-                places = np.minimum(np.searchsorted(head, shingles), len(head) - 1)
-                common = int((head[places] == shingles).sum())
-                similar.append(100 * common >= percent * (len(head) + len(shingles) - common))
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
-
-    dealt = _texts_of(texts, wanted).select("set_id", "b", "turn", "text", "place").repartition("b", "place").sortWithinPartitions("b", "place", "turn")
-    links = materialise(dealt.mapInArrow(compare, "a long, b long"), "similar-pairs")
-    release(pairs, wanted)
+    links = similar_pairs(texts, sets.select("set_id", "source"), pairs, size, percent)
+    release(pairs)
     return links
 
 
@@ -192,7 +165,7 @@ def _unjoined(texts: DataFrame, sets: DataFrame, index: DataFrame, links: DataFr
             columns = [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n_shingles", "sketch"])
 
-    whole = _texts_of(texts, wanted).select("set_id", "text").mapInArrow(run, "set_id long, n_shingles long, sketch array<long>")
+    whole = texts_of(texts, wanted).select("set_id", "text").mapInArrow(run, "set_id long, n_shingles long, sketch array<long>")
     whole = materialise(whole.dropDuplicates(["set_id"]), "whole-sets")
     rows = materialise(_with_groups(_index(whole, percent), roots).drop("weight"), "open-rows")
     other = rows.toDF("value", "b", "m", "other_place", "other_root")

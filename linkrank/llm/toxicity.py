@@ -1,9 +1,12 @@
 """Toxicity scores that see through disguised spelling.
 
-Disguised words ("1d10t", "i d i o t", "idiooot") are treated as noisy readings of
-plain ones.  Every character opens the letters that it may stand for, and a Viterbi
-search picks the likeliest spelling under a character model of the whole corpus.  A
-logistic model then scores a text by the restored words that it contains.
+Disguised words ("1d10t", "i d i o t", "id iot", "ïdiooot") are treated as noisy readings of
+plain ones.  Every character opens the letters that it may stand for, a space may end a
+word or only break it up, and a Viterbi search picks the likeliest spelling under a character
+model of the whole corpus.  A logistic model then scores a text by the restored words that it contains.
+
+Spaces are put to the search where the pieces of text between them, taken together, may
+spell a word that the model knows; all other words are searched one by one.
 
 Defined results: a null or empty text has no words and gets the score of the model's
 bias alone.  Without labelled rows every score is 0.  Repeated rows score alike.
@@ -13,14 +16,18 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+import unicodedata
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.corpus import materialise, read_table
+from linkrank.llm.corpus import materialise, read_table, release
 from linkrank.llm.words import text_groups
 
 #: Letters that digits and signs stand for in disguised words.
@@ -35,16 +42,20 @@ BREAKS = ".-_*~'’·"
 TRAINING_ROWS = 20_000
 #: A word is used when it is this many standard errors more common in one class than in the other.
 LEAST_Z = 2.5
-#: Words used at most, the most telling first.
-MODEL_WORDS = 5_000
 KEPT_WORDS = 1_000_000
 
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„’¿¡…"
-_SINGLES = frozenset("abcdefghijklmnopqrstuvwxyz" + "".join(STANDS_FOR))
-_SPACED = re.compile(r"(?<!\S)(?:\S\s){2,}\S(?!\S)")
 _REPEATED = re.compile(r"(.)\1\1")
 _A = 27  # letters and the border that stands for everything else
 
+#: Accented letters and the plain ones under them.
+PLAIN = {c: base for c in map(chr, range(0xDF, 0x180)) if "a" <= (base := unicodedata.normalize("NFD", c)[0]) <= "z"}
+_FOLD = str.maketrans(PLAIN)
+#: Letters as the character model counts them.
+_SOUNDS = PLAIN | {"ß": "s"}
+#: One letter for all that a sign may stand for, to look words up whatever their disguise.
+_LOOSE = str.maketrans(PLAIN | {sign: letters[0] for sign, letters in STANDS_FOR.items()} | {"l": "i"} | dict.fromkeys(BREAKS + _EDGES.translate(str.maketrans("", "", "".join(STANDS_FOR)))))
+
 
 def character_model(texts: DataFrame) -> np.ndarray:
     """Log probability of each letter after the two before it, counted over every text."""
@@ -52,10 +63,16 @@ def character_model(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = np.zeros(256, np.int32)
         letter[97:123] = letter[65:91] = np.arange(1, _A)
+        # The accented letters of western languages are two bytes, the first of them 0xC3.
+        accented = np.zeros(256, np.int32)
+        for n in range(0x80, 0xC0):
+            accented[n] = ord(_SOUNDS.get(chr(n + 0x40).lower(), "`")) - 96
         total = np.zeros(_A**3, np.int64)
         for batch in batches:
             for _, data, _ in text_groups(batch.column(0)):
-                c = letter[data]
+                second = np.zeros(len(data), bool)
+                second[1:] = data[:-1] == 0xC3
+                c = np.where(second, accented[data], letter[data])[data != 0xC3]
                 total += np.bincount((c[:-2] * _A + c[1:-1]) * _A + c[2:], minlength=_A**3) if len(c) > 2 else 0
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["triple", "n"])
@@ -77,62 +94,93 @@ class Restorer:
     def disguised(self, word: str) -> bool:
         """Letters mixed with stand-ins or breaks, or a letter three times running."""
         if word.isalpha():
-            return word.isascii() and bool(_REPEATED.search(word))
-        odd = sum(c in STANDS_FOR or c in BREAKS for c in word)
-        return any("a" <= c <= "z" for c in word) and 0 < odd and all(
-            "a" <= c <= "z" or c in STANDS_FOR or c in BREAKS for c in word
-        )
+            return bool(_REPEATED.search(word))
+        return any(c.isalpha() for c in word) and all(c.isalpha() or c in STANDS_FOR or c in BREAKS for c in word)
 
-    def restore(self, word: str) -> str:
+    def restore(self, text: str) -> str:
         """Viterbi search over the letters that each character may stand for.
 
-        A state is the last two letters.  A break may vanish, and so may a letter
-        that repeats the one before it; both are free only if the word has such a run.
+        A state is the last two letters.  A sign that breaks a word up may vanish, and so may a space
+        or a letter that repeats the one before it; repeats are free only if the text has such a run.
+        Letters outside the model stay as they are and count as a border.
         """
-        repeats = bool(_REPEATED.search(word))
+        repeats = bool(_REPEATED.search(text))
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for c in word:
-            letters = c if "a" <= c <= "z" else STANDS_FOR.get(c, "")
+        for c in text:
+            letters = STANDS_FOR.get(c, "" if c in BREAKS else c)
             step: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
-                if not letters:
-                    options = [((a, b), score, text)]
-                else:
-                    options = [
-                        ((b, ord(x) - 96), score + self.model[a][b][ord(x) - 96], text + x) for x in letters
-                    ]
-                    if repeats and text and text[-1] in letters:
-                        options.append(((a, b), score - 1.0, text))
-                for state, value, found in options:
+            for (a, b), (score, found) in best.items():
+                options = [((a, b), score, found)] if c == " " or not letters else []
+                for x in letters:
+                    n = ord(_SOUNDS.get(x, x)) - 96
+                    n = n if 0 < n < _A else 0
+                    options.append(((b, n), score + self.model[a][b][n], found + x))
+                if repeats and found and found[-1] in letters:
+                    options.append(((a, b), score - 1.0, found))
+                for state, value, reading in options:
                     if state not in step or value > step[state][0]:
-                        step[state] = value, found
+                        step[state] = value, reading
             best = step
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+        return max((score + self.model[a][b][0], found) for (a, b), (score, found) in best.items())[1]
+
+
+class LooseForms(dict):
+    """Each piece of text with one letter for all that its signs may stand for."""
+
+    def __missing__(self, piece: str) -> str:
+        self[piece] = found = piece.lstrip("(").translate(_LOOSE)
+        return found
 
 
 class WordFinder(dict):
-    """Plain words behind each piece of text between white space, as a tuple."""
+    """Plain words behind each piece of text between white space, as a tuple.
 
-    def __init__(self, model: np.ndarray, only: frozenset[str] | None = None):
-        self.restorer, self.only = Restorer(model), only
+    With ``only``, other words are left out, and these are also found where spaces break them up.
+    """
+
+    def __init__(self, model: np.ndarray, only: Iterable[str] | None = None):
+        self.restorer, self.only = Restorer(model), None if only is None else frozenset(only)
+        self.loose = LooseForms()
+        self.known = ahocorasick.Automaton()
+        for word in self.only or ():
+            if len(plain := word.translate(_LOOSE)) > 1:
+                self.known.add_word(plain, len(plain))
+        self.known.make_automaton()
 
     def __missing__(self, piece: str) -> tuple[str, ...]:
+        core = piece.strip(BREAKS)
+        if core.isascii() and core.isalpha() and not _REPEATED.search(core):
+            self[piece] = found = (core,) if self.only is None or core in self.only else ()
+            return found
         words = {piece.strip(_EDGES)}
         for word in {piece, *words}:
             if self.restorer.disguised(word):
                 words.add(self.restorer.restore(word))
+        words.update([word.translate(_FOLD) for word in words])
         words.discard("")
         self[piece] = found = tuple(words if self.only is None else words & self.only)
         return found
 
+    def broken_up(self, pieces: list[str]) -> set[str]:
+        """Known words that several neighbouring pieces spell together."""
+        loose = list(map(self.loose.__getitem__, pieces))
+        ends = list(accumulate(map(len, loose)))
+        borders, words = {0, *ends}, set()
+        for last, length in self.known.iter("".join(loose)):
+            if last + 1 in borders and last + 1 - length in borders:
+                first, end = bisect_left(ends, last + 2 - length), bisect_left(ends, last + 1)
+                if first < end:
+                    for word in self.restorer.restore(" ".join(pieces[first : end + 1]).strip(_EDGES)).split(" "):
+                        words.update({word, word.translate(_FOLD)})
+        return words & self.only
+
     def words(self, text: str) -> set[str]:
         if len(self) > KEPT_WORDS:
             self.clear()
-        text = text.lower()
-        pieces = set(text.split())
-        if len(pieces & _SINGLES) > 2:
-            pieces.update("".join(run.split()) for run in _SPACED.findall(text))
-        return {word for found in map(self.__getitem__, pieces) if found for word in found}
+            self.loose.clear()
+        pieces = text.lower().split()
+        found = {word for found in map(self.__getitem__, set(pieces)) if found for word in found}
+        return found | self.broken_up(pieces) if self.only else found
 
 
 def fit_weights(rows: list[tuple[int, list[int]]], words: int) -> tuple[float, np.ndarray]:
@@ -172,34 +220,33 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str | None = None) -
     known = known.where("doc_id is not null and toxic in (0, 1)").where(~held_out(F.col("doc_id")))
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
 
-    def find_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = WordFinder(model.value)
-        for batch in batches:
-            found = [list(finder.words(text or "")) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["toxic", "words"]
-            )
+    def find_words(only: list[str] | None = None):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = WordFinder(model.value, only)
+            for batch in batches:
+                found = [sorted(finder.words(text or "")) for text in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["toxic", "words"])
+
+        return training.mapInArrow(run, "toxic int, words array<string>")
 
-    training = texts.join(F.broadcast(chosen.limit(TRAINING_ROWS)), "doc_id").select("toxic", "text")
-    training = materialise(training.mapInArrow(find_words, "toxic int, words array<string>"), "toxicity-rows")
+    training = materialise(texts.join(F.broadcast(chosen.limit(TRAINING_ROWS)), "doc_id").select("toxic", "text"), "toxicity-rows")
     rows, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     bias, weights = -math.inf, {}
     if rows:
         a, b = (F.col("hits") + 0.5) / (toxic + 1), (F.col("n") - F.col("hits") + 0.5) / (rows - toxic + 1)
         error = F.sqrt(1 / (F.col("hits") + 0.5) + 1 / (F.col("n") - F.col("hits") + 0.5))
-        by_word = training.select("toxic", F.explode("words").alias("word")).groupBy("word")
+        by_word = find_words().select("toxic", F.explode("words").alias("word")).groupBy("word")
         telling = by_word.agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
-        telling = telling.withColumn("z", F.abs(F.log(a / b)) / error).where(F.col("z") >= LEAST_Z)
-        words = [row.word for row in telling.orderBy(F.desc("z"), "word").limit(MODEL_WORDS).collect()]
+        words = [row.word for row in telling.where(F.abs(F.log(a / b)) / error >= LEAST_Z).select("word").orderBy("word").collect()]
         numbers = {word: i for i, word in enumerate(words)}
-        used = training.select("toxic", F.array_intersect("words", F.lit(words) if words else F.array().cast("array<string>")))
-        bias, fitted = fit_weights([(label, [numbers[w] for w in own]) for label, own in used.collect()], len(words))
+        bias, fitted = fit_weights([(label, [numbers[w] for w in own]) for label, own in find_words(words).collect()], len(words))
         weights = dict(zip(words, fitted.tolist()))
+    release(training)
     fitted_model = spark.sparkContext.broadcast((bias, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bias, weights = fitted_model.value
-        finder = WordFinder(model.value, frozenset(weights))
+        finder = WordFinder(model.value, weights)
         for batch in batches:
             scores = []
             for text in batch.column(1):

@@ -121,11 +121,16 @@ def test_toxicity_learns_and_sees_through_disguise(spark, nothing):
     toxic = lambda i: i % 3 == 0
     texts = [(i, " ".join(rng.choices(plain, k=20) + ["moron"] * toxic(i)), "s", 0.5) for i in range(300)]
     texts += [(1000, "the m0r0n runs to town", "s", 0.5), (1001, "m o r o n", "s", 0.5), (1002, None, "s", 0.5), (None, "", "s", 0.5)]
+    hidden = ["the mo ron runs", "see a m o r o n", "idle m0rön ahead", "(mor\non)", "möron", "m.o.r.o.n", "moroooon!", "M O R 0 N."]
+    clean = ["more on the river", "tom or one", "mo run on", "m o r e hills"]
+    texts += [(2000 + i, text, "s", 0.5) for i, text in enumerate(hidden)] + [(3000 + i, text, "s", 0.5) for i, text in enumerate(clean)]
     labels = spark.createDataFrame([(i, int(toxic(i))) for i in range(300)] + [(None, 1), (7, None)], "doc_id long, toxic int")
     docs = spark.createDataFrame(texts, SCHEMA)
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
     assert all(got[i].predicted == toxic(i) for i in range(300))
     assert (got[1000].predicted, got[1001].predicted, got[1002].predicted) == (1, 1, 0)
+    assert [got[2000 + i].predicted for i in range(len(hidden))] == [1] * len(hidden)
+    assert [got[3000 + i].predicted for i in range(len(clean))] == [0] * len(clean)
     assert toxicity.score_toxicity(nothing, labels).count() == 0
     assert {r.score for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 

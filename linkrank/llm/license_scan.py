@@ -5,6 +5,7 @@ every few neighbours.  An inverted index leads from these fingerprints to templa
 Where a document holds one, its words are aligned with the template's in a band around
 the fingerprint's diagonal.  The result tells how much of the template was matched
 and where it stands.  A long passage of a notice is reported too, with its smaller share.
+Where matches of several templates overlap, the one with most matched words stands for the place.
 
 Defined results: null and empty texts match nothing.  A licence that stands in a document
 several times is reported each time.  Repeated rows are reported alike.
@@ -13,6 +14,7 @@ several times is reported each time.  Repeated rows are reported alike.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +95,15 @@ def align_part(template: list[int], text: list[int], band: int = BAND) -> tuple[
     return top[1:]
 
 
+def without_overlaps(found: list[tuple]) -> list[tuple]:
+    """Of matches (row, name, share, start, end, matched words) that share bytes those with most words, in the order of their places."""
+    kept: list[tuple] = []
+    for match in sorted(found, key=lambda m: (-m[5], m[4] - m[3], m[1])):
+        if all(match[4] <= other[3] or other[4] <= match[3] for other in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: m[3])
+
+
 def find_licenses(
     docs: DataFrame, templates: Mapping[str, str] = LICENSE_TEMPLATES, coverage: float = LEAST_COVERAGE
 ) -> DataFrame:
@@ -140,7 +151,9 @@ def find_licenses(
                             a, b = begin + start, begin + end
                             done[text, name] = b
                             shift = offsets[text]
-                            found.append((first + text, name, matched / len(template), int(words.starts[a] - shift), int(words.ends[b - 1] - shift)))
+                            found.append((first + text, name, matched / len(template), int(words.starts[a] - shift), int(words.ends[b - 1] - shift), matched))
+            found = [match for _, own in groupby(found, key=lambda m: m[0]) for match in without_overlaps(list(own))]
+            found = [match[:5] for match in found]
             rows, *rest = zip(*found) if found else ((),) * 5
             columns = [batch.column(0).take(pa.array(rows, pa.int64()))]
             columns += [pa.array(x, kind) for x, kind in zip(rest, (pa.string(), pa.float64(), pa.int64(), pa.int64()))]

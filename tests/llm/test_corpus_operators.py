@@ -195,6 +195,16 @@ def test_licences_are_found_with_their_place(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+@pytest.mark.parametrize("name", sorted(license_scan.LICENSE_TEMPLATES))
+def test_each_notice_is_one_match_from_start_to_end(spark, name):
+    text = " ".join(license_scan.LICENSE_TEMPLATES[name].split())
+    docs = spark.createDataFrame([(1, f"See 1. {text} The end of the file.")], "doc_id long, text string")
+    (row,) = license_scan.find_licenses(docs).collect()
+    assert (row.license, row.coverage, row.start) == (name, 1.0, 7)
+    # The match ends with the last word, before any sign after it.
+    assert row.end == 7 + len(text.rstrip(".>/"))
+
+
 def test_whole_notices_and_their_parts_are_told_apart(spark):
     whole = " ".join(license_scan.LICENSE_TEMPLATES["MIT"].split())
     part = whole[: whole.index(" THE SOFTWARE IS PROVIDED")]

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.corpus import broadcast_if_small, materialise, read_table, release
-from linkrank.llm.pair_check import similar_pairs, texts_of
+from linkrank.llm.pair_check import compared_pairs, pairs_by_differences, texts_of
 from linkrank.llm.words import shingle_sets
 
 SHINGLE_WORDS = 5
@@ -135,9 +135,9 @@ def _may_be_similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFram
 
 
 def _similar(texts: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that their sketches do not rule out and whose full sets reach the threshold."""
+    """Compare the full sets of the pairs (a, b) that their sketches do not rule out."""
     pairs = materialise(_may_be_similar(sets, pairs, percent), "possible-pairs")
-    links = similar_pairs(texts, sets.select("set_id", "source"), pairs, size, percent)
+    links = compared_pairs(texts, sets.select("set_id", "source"), pairs, size, percent)
     release(pairs)
     return links
 
@@ -149,13 +149,14 @@ def _with_groups(index: DataFrame, roots: DataFrame) -> DataFrame:
     return grouped.join(spread.select("value"), "value")
 
 
-def _unjoined(texts: DataFrame, sets: DataFrame, index: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+def _unjoined(texts: DataFrame, sets: DataFrame, index: DataFrame, compared: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of sets that may be similar and have no group in common yet.
 
-    A sketch cannot tell well enough how little two changed copies of one text share, so the
-    sets in question are indexed once more by the rarest of all their shingles.
+    Sets that were compared with the same partner meet by what they changed in it.  For the
+    others a sketch cannot tell well enough how little two changed copies of one text share, so
+    they are indexed once more by the rarest of all their shingles.
     """
-    roots = materialise(connected_components(links).withColumnRenamed("node", "set_id"), "roots")
+    roots = materialise(connected_components(compared.where("similar")).withColumnRenamed("node", "set_id"), "roots")
     roots = broadcast_if_small(roots, roots.count())
     wanted = materialise(_with_groups(index, roots).select("set_id").distinct().join(sets.select("set_id", "source"), "set_id"), "open-sets")
 
@@ -167,13 +168,16 @@ def _unjoined(texts: DataFrame, sets: DataFrame, index: DataFrame, links: DataFr
 
     whole = texts_of(texts, wanted).select("set_id", "text").mapInArrow(run, "set_id long, n_shingles long, sketch array<long>")
     whole = materialise(whole.dropDuplicates(["set_id"]), "whole-sets")
-    rows = materialise(_with_groups(_index(whole, percent), roots).drop("weight"), "open-rows")
-    other = rows.toDF("value", "b", "m", "other_place", "other_root")
+    partners = compared.where("differences is not null").select(F.col("a").alias("set_id"), F.col("b").alias("partner"))
+    rows = _with_groups(_index(whole, percent), roots).drop("weight").join(broadcast_if_small(partners, sets.count()), "set_id", "left")
+    rows = materialise(rows.select("value", "set_id", "n_shingles", "place", "root", F.coalesce("partner", "set_id").alias("partner")), "open-rows")
+    other = rows.toDF("value", "b", "m", "other_place", "other_root", "other_partner")
     # Sets that first meet at these places share what follows at most.
     rest = F.least(F.col("n_shingles") - F.col("place"), F.col("m") - F.col("other_place"))
     enough = rest * (100 + percent) >= (F.col("n_shingles") + F.col("m")) * percent
-    pairs = rows.join(other, "value").where((F.col("set_id") < F.col("b")) & (F.col("root") != F.col("other_root")) & enough)
-    pairs = materialise(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "unjoined-pairs")
+    apart = (F.col("root") != F.col("other_root")) & (F.col("partner") != F.col("other_partner"))
+    pairs = rows.join(other, "value").where((F.col("set_id") < F.col("b")) & apart & enough).select(F.col("set_id").alias("a"), "b").distinct()
+    pairs = materialise(pairs.union(pairs_by_differences(compared, roots, percent)), "unjoined-pairs")
     release(wanted, whole, rows)
     return pairs
 
@@ -200,10 +204,10 @@ def link_by_sketches(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
 
     typical = index.where("set_id <> typical").groupBy("set_id", "typical").agg(F.count("*").alias("n"))
     first = typical.groupBy("set_id").agg(F.max_by("typical", F.struct("n", "typical")).alias("b"))
-    links = _similar(texts, sets, first.select(F.col("set_id").alias("a"), "b"), size, percent)
-    links = links.union(_similar(texts, sets, _unjoined(texts, sets, index, links, size, percent), size, percent))
+    compared = _similar(texts, sets, first.select(F.col("set_id").alias("a"), "b"), size, percent)
+    compared = compared.union(_similar(texts, sets, _unjoined(texts, sets, index, compared, size, percent), size, percent))
 
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    roots = connected_components(compared.where("similar")).withColumnRenamed("node", "set_id")
     named = materialise(sets.select("set_id", "least_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "groups")
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     result = rows.select("doc_id", "n_shingles", "set_id").join(named.join(least, "root").select("set_id", "component_id"), "set_id", "left")

@@ -161,7 +161,3 @@ class LoopGraph:
     def __exit__(self, *error: object) -> None:
         self.links.unpersist()
         delete_scratch(self.caller, self.path)
-
-    def adopt(self, frame: DataFrame) -> DataFrame:
-        """A small table of the caller as one of the loop's session, partitioned by id."""
-        return self.nodes.select("id").join(frame, "id").repartition(self.partitions, "id")

@@ -37,9 +37,7 @@ from pyspark.sql import types as T
 
 from ..session import complete_folders, delete_scratch, scratch_path
 from ..sources.state import WORKING_COLUMNS, load_state, save_state
-from .loop import LoopGraph, PreparedLinks, RankGraph, loop_partitions, prepare_links
-
-__all__ = ["LoopGraph", "PreparedLinks", "RankGraph", "loop_partitions", "prepare_links"]
+from .loop import LoopGraph, PreparedLinks, RankGraph
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
 from graphs import adjacency_of
 from linkrank.operators import links as L
 from linkrank.operators.anchors import anchor_words, look_up, write_index

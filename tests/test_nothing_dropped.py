@@ -6,6 +6,7 @@ import time
 
 import pytest
 from linkrank.operators import rank as R
+from linkrank.operators.loop import loop_partitions
 from linkrank.plans import jobs
 from linkrank.sources.adjacency import read_adjacency_text
 from linkrank.streaming import links as S
@@ -14,8 +15,8 @@ DATA = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 def test_partitions_follow_the_links(spark):
-    assert R.loop_partitions(spark, 4e9) == 2000
-    assert R.loop_partitions(spark, 10) <= 4
+    assert loop_partitions(spark, 4e9) == 2000
+    assert loop_partitions(spark, 10) <= 4
 
 
 def test_slow_saves_skip_no_step(spark, tmp_dir, monkeypatch):

@@ -72,6 +72,13 @@ def test_similarity_groups_equal_brute_force(docs, nothing):
     assert ngram_join.link_documents(nothing).count() == 0
 
 
+def test_prefix_rows_are_shuffled_once(spark):
+    rows = spark.createDataFrame([], "shingle long, set_id long, n int, place int, level short, matches short, frequent boolean")
+    plan = ngram_join._shared(rows)._jdf.queryExecution().sparkPlan().toString()
+    spread = ngram_join._shared(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window") >= 1 and spread.count("Exchange hashpartitioning") == 1
+
+
 def test_token_counts_equal_the_library_and_are_cached(spark, docs, nothing, tmp_dir):
     path = f"{FOLDER}/word_bpe_49k.json"
     tokenizer = tokenizers.Tokenizer.from_file(path)

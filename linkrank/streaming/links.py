@@ -215,7 +215,6 @@ def _refresh_ranks(
         max_iter=10_000,
         initial=prior,
         l1_tol=fixed_point_l1_tolerance(R.DEFAULT_DAMPING, rel_error),
-        save_every=0,
     )
     R.require_converged(run).ranks().write.mode("overwrite").parquet(paths.ranks(batch_id))
 

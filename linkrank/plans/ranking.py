@@ -153,13 +153,13 @@ def top_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def damping_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = R.graph_from_adjacency(adjacency(spark, tables_dir))
     parts = []
-    for d in SWEEP_DAMPINGS:
-        run = R.run_ranking(g, damping=d)
-        parts.append(
-            top_k_ranks(run.ranks(), 10).select(F.lit(d).cast("double").alias("damping"), "position", "id", "rank")
-        )
+    with R.LoopGraph(R.graph_from_adjacency(adjacency(spark, tables_dir))) as graph:
+        for d in SWEEP_DAMPINGS:
+            run = R.run_ranking(graph, damping=d)
+            parts.append(
+                top_k_ranks(run.ranks(), 10).select(F.lit(d).cast("double").alias("damping"), "position", "id", "rank")
+            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

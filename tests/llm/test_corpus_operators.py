@@ -72,6 +72,23 @@ def test_similarity_groups_equal_brute_force(docs, nothing):
     assert ngram_join.link_documents(nothing).count() == 0
 
 
+def test_changed_copies_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Each copy is similar to the original alone; all words are made up."""
+    rng = random.Random(8)
+    original = [f"word{k}" for k in range(200)]
+    copies = []
+    for k in range(300):
+        at = rng.randrange(10)
+        copies.append(" ".join(f"own{k}x{i}" if i % 50 == at * 5 else word for i, word in enumerate(original)))
+    looked_at = []
+    possible = ngram_join._possible
+    monkeypatch.setattr(ngram_join, "_possible", lambda profile, pairs, percent: looked_at.append(pairs.count()) or possible(profile, pairs, percent))
+    rows = list(enumerate([*copies, " ".join(original)]))
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(looked_at) < 2 * len(rows)
+
+
 def test_prefix_rows_are_shuffled_once(spark):
     rows = spark.createDataFrame([], "shingle long, set_id long, n int, place int, level short, matches short, frequent boolean")
     plan = ngram_join._shared(rows)._jdf.queryExecution().sparkPlan().toString()

@@ -155,8 +155,7 @@ def maintain_link_table(
 
     With ``refresh_ranks`` every batch also refreshes the ranks of the current
     link set, starting from the previous batch's ranks and iterating until
-    the summed change bounds every rank's relative error by
-    ``rank_rel_error``.
+    every rank's relative error is at most ``rank_rel_error``.
     """
     paths = LinkTablePaths(root.rstrip("/"))
     events = read_event_stream(spark, source, files_per_batch)
@@ -206,17 +205,9 @@ def _refresh_ranks(
     spark: SparkSession, paths: LinkTablePaths, batch_id: int, table: DataFrame,
     prior: DataFrame | None, rel_error: float,
 ) -> None:
-    from ..plans.ranking import fixed_point_l1_tolerance
-
     links = table.where(F.col("action") == "add").select("src", "dst")
     graph = R.graph_from_edges(links.select(F.col("src").alias("id")), links)
-    run = R.run_ranking(
-        graph,
-        max_iter=10_000,
-        initial=prior,
-        l1_tol=fixed_point_l1_tolerance(R.DEFAULT_DAMPING, rel_error),
-    )
-    R.require_converged(run).ranks().write.mode("overwrite").parquet(paths.ranks(batch_id))
+    R.rank_fixed_point(graph, rel_error, initial=prior).ranks().write.mode("overwrite").parquet(paths.ranks(batch_id))
 
 
 def newest(spark: SparkSession, folder: str) -> DataFrame:

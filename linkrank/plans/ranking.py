@@ -166,24 +166,9 @@ def damping_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def fixed_point_l1_tolerance(damping: float, rel_error: float = FIXED_POINT_REL_ERROR) -> float:
-    """Summed-change threshold that bounds every node's relative error.
-
-    One step shrinks the summed absolute error by at least ``d``, so after a
-    step with summed change ``c`` the remaining summed error is at most
-    ``c * d / (1 - d)``.  Every exact rank is at least ``1 - d``, so a summed
-    error below ``rel_error * (1 - d)`` bounds each node's relative error.
-    """
-    base = R.base_term(damping)
-    if damping <= 0:
-        return float("inf")
-    return rel_error * base * base / damping
-
-
 def rank_fixed_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = R.graph_from_adjacency(adjacency(spark, tables_dir))
-    run = R.run_ranking(g, max_iter=10_000, l1_tol=fixed_point_l1_tolerance(R.DEFAULT_DAMPING))
-    return R.require_converged(run).ranks()
+    return R.rank_fixed_point(g, FIXED_POINT_REL_ERROR).ranks()
 
 
 def state_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

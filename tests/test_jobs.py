@@ -47,6 +47,21 @@ def test_rank_per_request_matches_single_runs(spark, tmp_dir):
             assert os.path.isdir(f"{root}/{prefix}/{sub}")
 
 
+def test_requests_with_one_damping_share_their_steps(spark, tmp_dir, monkeypatch):
+    t = dt.datetime(2026, 10, 1)
+    limits = {1: None, 2: 2, 3: 50}
+    write_tables(spark, tmp_dir, [(k, "0.85", limit, 10, f"out/{k}", t) for k, limit in limits.items()])
+    runs, rank = [], R.run_ranking
+    monkeypatch.setattr(R, "run_ranking", lambda *a, **kw: runs.append(rank(*a, **kw)) or runs[-1])
+    got = jobs.rank_per_request(spark, tmp_dir, output_root=f"{tmp_dir}/runs").collect()
+    monkeypatch.undo()
+    assert sum(len(run.trace) for run in runs) == max(run.iterations for run in runs)
+    adj = parse_adjacency(spark.read.parquet(f"{tmp_dir}/adjacency_lines.parquet"))
+    for k, limit in ((1, None), (2, 2)):
+        want = {r["id"]: r["rank"] for r in R.rank_until_converged(adj, max_iter=limit or 200).ranks().collect()}
+        assert {r["id"]: r["rank"] for r in got if r["request_id"] == k} == pytest.approx(want, rel=1e-12)
+
+
 def test_run_report(spark, tmp_dir):
     adj = parse_adjacency(spark.createDataFrame([("g", i, s) for i, s in enumerate(LINES)], LINES_SCHEMA))
     report = jobs.analyze_adjacency(adj, f"{tmp_dir}/job")

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 import pytest
+from linkrank.session import names_in
 
 SCHEMA = "doc_id long, text string"
 
@@ -33,3 +34,13 @@ def test_one_copy_stays_whatever_the_ids(spark, tables):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (4, item), (4, item), (None, item), (3, item), (None, None), (None, "")]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), folder)
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(None, "a b c d e f"), (3, item), (None, None), (None, "")], key=repr)
+
+
+def test_rows_with_ids_of_their_own_are_not_copied(spark, tables):
+    folder, item = tables
+    docs = spark.createDataFrame([(1, item), (2, "a b c d e f"), (3, item)], SCHEMA)
+    before = set(names_in(spark, spark.sparkContext.getCheckpointDir()))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, folder)
+    assert sorted(map(tuple, kept.collect())) == [(1, item), (2, "a b c d e f")]
+    written = set(names_in(spark, spark.sparkContext.getCheckpointDir())) - before
+    assert written and not [name for name in written if "near-copies-rows" in name]

@@ -21,6 +21,7 @@ from linkrank.llm import (
     toxicity,
     vector_search,
 )
+from pyspark.sql import functions as F
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, source string, score double"
@@ -139,6 +140,15 @@ def test_removed_lines_equal_brute_force(docs, nothing):
     assert got.count() == docs.count() and line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_copies_of_one_line_share_no_shingles_to_compare(spark):
+    line = "the river runs to town with idle boats and green hills ahead"
+    docs = spark.createDataFrame([(i, i, f"{line}\n{line.upper()}\n \n{i}") for i in range(50)], "id long, digest long, text string")
+    shared = line_dedup._shared_shingles(docs, F.expr("array_repeat(0L, 65536)"), 75)
+    assert shared.isEmpty()
+    gone = line_dedup.repeated_lines(docs)
+    assert sorted(map(tuple, gone.select("id", "at").collect())) == sorted((i, at) for i in range(50) for at in (0, 1) if i + at)
+
+
 def test_toxicity_learns_and_sees_through_disguise(spark, nothing):
     rng = random.Random(1)
     plain = ["the", "river", "runs", "to", "town", "with", "idle", "boats", "and", "green", "hills", "ahead"]
